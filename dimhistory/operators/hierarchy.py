@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.functions import blank_as_null, day, nearest_parent, nearest_parent_level
-from dimhistory.sources.deliveries import Deliveries, files_for_date, lines_of
+from dimhistory.operators.joins import broadcast_if_small
+from dimhistory.sources.deliveries import Deliveries, chosen_files, files_for_date, lines_of
 
 
 def dictionary_rows(lines: DataFrame, level_column: str = "file_level") -> DataFrame:
@@ -70,3 +71,20 @@ def resolve_parent(lines: DataFrame) -> DataFrame:
         nearest_parent().alias("par_osm_id"),
         nearest_parent_level().alias("parent_level"),
     )
+
+
+def build_snapshots(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> DataFrame:
+    """The snapshot of every extract date at once, with an ``extract_date`` column.
+
+    The counted files come from the catalog (one row per delivered file), which
+    is broadcast to the lines; no line is shuffled.
+    """
+    chosen = chosen_files(deliveries.files, levels).select("delivery_id", "extract_date", "file_level")
+    tagged = deliveries.lines.join(broadcast_if_small(chosen), "delivery_id")
+    return tagged.select(
+        F.col("extract_date"),
+        blank_as_null(model.KEY).alias(model.KEY),
+        nearest_parent().alias(model.PARENT),
+        blank_as_null(model.NAME).alias(model.NAME),
+        F.col("file_level").cast("int").alias(model.LEVEL),
+    )
