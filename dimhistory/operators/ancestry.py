@@ -11,7 +11,8 @@ rows (a country) is looked up through :func:`skew_safe_join`.
 
 A chain stops at a root (NULL parent), at an orphan (a parent id that is no
 key of the snapshot), or at a cycle (a parent already on the chain, the unit
-itself included).  The snapshot is expected to have unique keys.
+itself included).  A repeated row of the snapshot is one node; a key repeated
+with different values makes its chains branch.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ def chains(snapshot: DataFrame) -> DataFrame:
 
     ``names`` holds the NAME of each ancestor in ``path``, in the same order.
     """
-    nodes = snapshot.select(
-        F.col(model.KEY).alias("_nid"), F.col(model.PARENT).alias("_npar"), F.col(model.NAME).alias("_nname")
+    nodes = (
+        snapshot.select(
+            F.col(model.KEY).alias("_nid"), F.col(model.PARENT).alias("_npar"), F.col(model.NAME).alias("_nname")
+        )
+        .filter(F.col("_nid").isNotNull())
+        .distinct()
     )
     state = snapshot.select(
         F.col(model.KEY).alias("OSM_ID"),
@@ -54,7 +59,9 @@ def chains(snapshot: DataFrame) -> DataFrame:
     finished = [state.filter(F.col("_end").isNotNull())]
     active = state.filter(F.col("_end").isNull())
     while not active.isEmpty():
-        on_chain = (F.col("_cur") == F.col("OSM_ID")) | F.array_contains(F.col("_path"), F.col("_cur"))
+        on_chain = F.coalesce(
+            (F.col("_cur") == F.col("OSM_ID")) | F.array_contains(F.col("_path"), F.col("_cur")), F.lit(False)
+        )
         cycled = active.filter(on_chain).withColumn("_end", F.lit(CYCLE))
         looked = skew_safe_join(active.filter(~on_chain), nodes, "_cur", "_nid", "left")
         found = F.col("_nid").isNotNull()

@@ -38,13 +38,31 @@ _OLD = "old"
 
 
 def pair_with_open(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
-    """One row per key found in the snapshot or among the open versions.
+    """Every snapshot row paired with the open version of its key (full outer join).
 
-    Columns: OSM_ID, new_count, old_count (NULL where the key is absent on that
-    side) and the structs ``new`` (PAR_OSM_ID, NAME, LEVEL) and ``old``
-    (PAR_OSM_ID, NAME, LEVEL, VALID_FROM, VALID_TO).  A count above one marks a
-    repeated key; the pair then carries an arbitrary one of its rows, and the
-    merge refuses it.
+    Columns: OSM_ID and the structs ``new`` (PAR_OSM_ID, NAME, LEVEL) and ``old``
+    (PAR_OSM_ID, NAME, LEVEL, VALID_FROM, VALID_TO), NULL on the side where the
+    key is absent.  Repeated keys give one pair per combination, as in SQL, so
+    reports keep every row; NULL keys never match.
+    """
+    new = snapshot.select(
+        F.col(model.KEY).alias("_nk"), F.struct(model.PARENT, model.NAME, model.LEVEL).alias(_NEW)
+    )
+    old = open_rows.select(
+        F.col(model.KEY).alias("_ok"),
+        F.struct(model.PARENT, model.NAME, model.LEVEL, model.VALID_FROM, model.VALID_TO).alias(_OLD),
+    )
+    joined = new.join(old, F.col("_nk") == F.col("_ok"), "full")
+    return joined.select(F.coalesce("_nk", "_ok").alias(model.KEY), _NEW, _OLD)
+
+
+def pair_unique(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
+    """One row per key found in the snapshot or among the open versions, for the merge.
+
+    As :func:`pair_with_open`, plus ``new_count`` and ``old_count`` (NULL where
+    the key is absent).  Each side is first reduced to one row per key; the
+    count catches repeated keys, which the merge then refuses.  Both reduced
+    sides are hash-partitioned on the key, so the join adds no exchange.
     """
     new = snapshot.groupBy(model.KEY).agg(
         F.count(F.lit(1)).alias("new_count"),
@@ -77,8 +95,8 @@ def parent_changed() -> Column:
 
 def change_type() -> Column:
     """The single change class of a paired key."""
-    in_new = F.col("new_count").isNotNull()
-    in_old = F.col("old_count").isNotNull()
+    in_new = F.col(_NEW).isNotNull()
+    in_old = F.col(_OLD).isNotNull()
     tracked_same = F.lit(True)
     for c in model.TRACKED_COLUMNS:
         tracked_same = tracked_same & same(_new(c), _old(c))
@@ -91,10 +109,15 @@ def change_type() -> Column:
 
 
 def classify(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
-    """Paired keys with their ``change_type``."""
+    """Paired rows with their ``change_type``; every row kept (for reports)."""
     return pair_with_open(snapshot, open_rows).withColumn("change_type", change_type())
 
 
+def classify_unique(snapshot: DataFrame, open_rows: DataFrame) -> DataFrame:
+    """One pair per key with its ``change_type`` and the counts the merge checks."""
+    return pair_unique(snapshot, open_rows).withColumn("change_type", change_type())
+
+
 def _pair_problem() -> Column:
     """Error text for a pair the merge must refuse, else NULL."""
     key_null = F.col(model.KEY).isNull()
@@ -173,7 +196,7 @@ def emitted_rows(run_date) -> Column:
 
 
 def merge_classified(classified: DataFrame, closed: DataFrame, run_date, guard: bool = True) -> DataFrame:
-    """History rows from classified pairs plus the untouched closed versions."""
+    """History rows from pairs of :func:`classify_unique` plus the untouched closed versions."""
     rows = emitted_rows(run_date)
     if guard:
         problem = _pair_problem()
@@ -192,7 +215,7 @@ def merge(snapshot: DataFrame, history: DataFrame, run_date, guard: bool = True)
     """
     if guard:
         history = guard_history(history, run_date)
-    classified = classify(snapshot, open_versions(history))
+    classified = classify_unique(snapshot, open_versions(history))
     return merge_classified(classified, closed_versions(history), run_date, guard)
 
 
@@ -207,7 +230,7 @@ def initial_load(snapshot: DataFrame, run_date, guard: bool = True) -> DataFrame
             (model.PARENT, "string"), (model.NAME, "string"), (model.LEVEL, "int"),
             (model.VALID_FROM, "date"), (model.VALID_TO, "date"))]
     ).limit(0)
-    classified = classify(snapshot, empty_open)
+    classified = classify_unique(snapshot, empty_open)
     rows = F.when(_pair_problem().isNotNull(), F.raise_error(_pair_problem())).otherwise(
         F.array(_new_row(run_date))
     )
@@ -268,7 +291,7 @@ def successors(classified: DataFrame, run_date) -> DataFrame:
 
 def change_detection(classified: DataFrame) -> DataFrame:
     """For keys on both sides: which tracked attributes changed; LEVEL is reported apart."""
-    both = classified.filter(F.col("new_count").isNotNull() & F.col("old_count").isNotNull())
+    both = classified.filter(F.col(_NEW).isNotNull() & F.col(_OLD).isNotNull())
     return both.select(
         F.col(model.KEY),
         name_changed().alias("name_changed"),
@@ -282,8 +305,8 @@ def full_join_view(classified: DataFrame) -> DataFrame:
     """Each key with its snapshot values and its open stored version side by side."""
     return classified.select(
         F.col(model.KEY),
-        F.col("new_count").isNotNull().alias("in_new"),
-        F.col("old_count").isNotNull().alias("in_old"),
+        F.col(_NEW).isNotNull().alias("in_new"),
+        F.col(_OLD).isNotNull().alias("in_old"),
         _new(model.NAME).alias("new_name"),
         _new(model.PARENT).alias("new_par_osm_id"),
         _new(model.LEVEL).alias("new_level"),

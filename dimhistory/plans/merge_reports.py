@@ -71,12 +71,12 @@ closed_v AS (SELECT * FROM history WHERE VALID_TO IS DISTINCT FROM DATE '9999-12
 PAIRED_SQL = """
 paired AS (
   SELECT coalesce(s.OSM_ID, o.OSM_ID) AS OSM_ID,
-         s.OSM_ID IS NOT NULL AS in_new, o.OSM_ID IS NOT NULL AS in_old,
+         s.LEVEL IS NOT NULL AS in_new, o.VALID_TO IS NOT NULL AS in_old,
          s.NAME AS new_name, s.PAR_OSM_ID AS new_par, s.LEVEL AS new_level,
          o.NAME AS old_name, o.PAR_OSM_ID AS old_par, o.LEVEL AS old_level,
          o.VALID_FROM AS old_from, o.VALID_TO AS old_to,
-         CASE WHEN o.OSM_ID IS NULL THEN 'insert'
-              WHEN s.OSM_ID IS NULL THEN 'delete'
+         CASE WHEN o.VALID_TO IS NULL THEN 'insert'
+              WHEN s.LEVEL IS NULL THEN 'delete'
               WHEN s.NAME IS NOT DISTINCT FROM o.NAME
                AND s.PAR_OSM_ID IS NOT DISTINCT FROM o.PAR_OSM_ID THEN 'unchanged'
               ELSE 'update' END AS change_type

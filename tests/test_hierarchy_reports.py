@@ -106,3 +106,10 @@ def test_hot_parent_path_gives_the_same_rows(spark, sf001):
         spark.conf.unset("dimhistory.hotKeyRows")
     assert hot == plain
     assert orphans == Counter(duckdb_rows(sf001, hr.ORPHAN_UNITS_SQL))
+
+
+def test_every_snapshot_row_gets_a_chain_on_odd_rows(spark, data_root):
+    folder = f"{data_root}/odd"
+    rows = duckdb_rows(folder, mr.HIERARCHY_SNAPSHOT_SQL)
+    got = Counter(r.OSM_ID for r in hr.unit_ancestry(spark, folder).collect())
+    assert got == Counter(k for k, _, _, _ in rows.elements())
