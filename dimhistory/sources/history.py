@@ -73,8 +73,9 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 
 def closed_versions(history: DataFrame) -> DataFrame:
-    """Past versions; a merge passes them through untouched.
+    """Every version whose end is not the open end, a missing end included.
 
-    A NULL end is neither open nor closed here; history validation rejects it.
+    A merge passes them through untouched; one with a missing end is thereby
+    seen by the merge's checks and refused, never silently dropped.
     """
-    return history.filter(~is_open(model.VALID_TO))
+    return history.filter(~F.col(model.VALID_TO).eqNullSafe(F.lit(model.OPEN_END)))
