@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory import model
-from dimhistory.operators.joins import skew_safe_join
+from dimhistory.operators.joins import hot_key_rows, skew_safe_join
 from dimhistory.session import checkpoint_root
 
 ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
@@ -39,12 +40,17 @@ def chains(snapshot: DataFrame) -> DataFrame:
 
     ``names`` holds the NAME of each ancestor in ``path``, in the same order.
     """
+    partitions = int(snapshot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The lookup side is partitioned on its key once and kept: every round then
+    # shuffles only the open chains, never the whole dictionary again.
     nodes = (
         snapshot.select(
             F.col(model.KEY).alias("_nid"), F.col(model.PARENT).alias("_npar"), F.col(model.NAME).alias("_nname")
         )
         .filter(F.col("_nid").isNotNull())
+        .repartition(partitions, "_nid")
         .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     state = snapshot.select(
         F.col(model.KEY).alias("OSM_ID"),
@@ -58,12 +64,19 @@ def chains(snapshot: DataFrame) -> DataFrame:
     state = _checkpoint(state)
     finished = [state.filter(F.col("_end").isNotNull())]
     active = state.filter(F.col("_end").isNull())
-    while not active.isEmpty():
+    hot_rows = hot_key_rows(snapshot)
+    remaining = active.count()
+    while remaining:
         on_chain = F.coalesce(
             (F.col("_cur") == F.col("OSM_ID")) | F.array_contains(F.col("_path"), F.col("_cur")), F.lit(False)
         )
         cycled = active.filter(on_chain).withColumn("_end", F.lit(CYCLE))
-        looked = skew_safe_join(active.filter(~on_chain), nodes, "_cur", "_nid", "left")
+        probe = active.filter(~on_chain)
+        if remaining < hot_rows:
+            # fewer open chains than rows that make a key hot: no key can be hot
+            looked = probe.join(nodes, F.col("_cur") == F.col("_nid"), "left")
+        else:
+            looked = skew_safe_join(probe, nodes, "_cur", "_nid", "left", threshold=hot_rows)
         found = F.col("_nid").isNotNull()
         stepped = looked.select(
             "OSM_ID",
@@ -77,6 +90,8 @@ def chains(snapshot: DataFrame) -> DataFrame:
         step = _checkpoint(cycled.unionByName(stepped))
         finished.append(step.filter(F.col("_end").isNotNull()))
         active = step.filter(F.col("_end").isNull())
+        remaining = active.count()
+    nodes.unpersist()
     done = reduce(DataFrame.unionByName, finished)
     return done.select(
         "OSM_ID",

@@ -78,6 +78,22 @@ class FileSystem:
             str(s.getPath().toString()) for s in self._fs.listStatus(self._p(path)) if s.isFile()
         )
 
+    def first_line(self, path: str) -> str:
+        """First line of a file, or of the first part file of a folder (header lines)."""
+        p = self._p(path)
+        if self._fs.getFileStatus(p).isDirectory():
+            parts = [f for f in self.list_files(path) if not f.rsplit("/", 1)[-1].startswith((".", "_"))]
+            if not parts:
+                raise FileNotFoundError(f"no data file in {path}")
+            p = self._p(parts[0])
+        stream = self._fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            line = reader.readLine()
+            return "" if line is None else line.lstrip("\ufeff")
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._p(path), True)
         try:
