@@ -79,8 +79,15 @@ HISTORY_TEXT_DDL = (
 
 def as_date(value) -> _dt.date:
     """Accept a ``datetime.date`` or ``yyyy-MM-dd`` text and return a date."""
+    if value is None:
+        raise ValueError("a date is required")
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(str(value))
+
+
+def run_date_or_today(value=None) -> _dt.date:
+    """The run date: the given one, or today's date read once, so every part of a run agrees."""
+    return _dt.date.today() if value is None else as_date(value)

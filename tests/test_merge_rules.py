@@ -207,3 +207,11 @@ def test_parent_choice(spark):
     df = spark.createDataFrame(lines, ", ".join(f"{c} string" if c != "file_level" else "file_level int" for c in cols))
     got = {r.OSM_ID: r.PAR_OSM_ID for r in dictionary_rows(df).collect()}
     assert got == {"a": "1", "b": "1", "c": "99", "d": "d", "e": None}
+
+
+def test_command_line_refresh(spark, tmp_path, capsys):
+    from dimhistory.__main__ import main
+
+    work = golden_work(tmp_path)
+    assert main(["refresh-csv", work, "--run-date", "2024-03-01"]) == 0
+    assert "13 history rows" in capsys.readouterr().out
