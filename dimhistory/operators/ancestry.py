@@ -25,16 +25,11 @@ from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.operators.joins import hot_key_rows, skew_safe_join
-from dimhistory.session import checkpoint_root
+from dimhistory.session import checkpoint
 
 ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def chains(snapshot: DataFrame) -> DataFrame:
     """Per unit: OSM_ID, own_name, level, path (ancestor ids, nearest first), names, end.
 
@@ -61,7 +56,7 @@ def chains(snapshot: DataFrame) -> DataFrame:
         F.col(model.PARENT).alias("_cur"),
         F.when(F.col(model.PARENT).isNull(), F.lit(ROOT)).alias("_end"),
     )
-    state = _checkpoint(state)
+    state = checkpoint(state)
     finished = [state.filter(F.col("_end").isNotNull())]
     active = state.filter(F.col("_end").isNull())
     hot_rows = hot_key_rows(snapshot)
@@ -87,7 +82,7 @@ def chains(snapshot: DataFrame) -> DataFrame:
             F.when(found, F.col("_npar")).otherwise(F.col("_cur")).alias("_cur"),
             F.when(~found, F.lit(ORPHAN)).when(F.col("_npar").isNull(), F.lit(ROOT)).alias("_end"),
         )
-        step = _checkpoint(cycled.unionByName(stepped))
+        step = checkpoint(cycled.unionByName(stepped))
         finished.append(step.filter(F.col("_end").isNotNull()))
         active = step.filter(F.col("_end").isNull())
         remaining = active.count()

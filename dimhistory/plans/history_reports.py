@@ -21,6 +21,7 @@ from dimhistory.plans.merge_reports import (
     MERGE_INPUTS_SQL,
     MERGED_HISTORY_SQL,
 )
+from dimhistory.session import checkpoint
 from dimhistory.sources.history import open_versions
 
 # --- the stored history --------------------------------------------------------------------
@@ -149,7 +150,7 @@ def merge_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
 def remerge_idempotence(spark: SparkSession, folder: str, next_day: str = "2024-03-02") -> DataFrame:
     """The merged history merged again with the same snapshot a day later; equals the first merge."""
     snapshot = inputs.snapshot(spark, folder)
-    merged = scd2.merge(snapshot, inputs.history(spark, folder), REPORT_RUN_DATE).checkpoint(eager=True)
+    merged = checkpoint(scd2.merge(snapshot, inputs.history(spark, folder), REPORT_RUN_DATE))
     return scd2.merge(snapshot, merged, next_day)
 
 

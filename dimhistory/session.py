@@ -31,6 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint folder for one run's intermediate data."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -215,3 +215,14 @@ def test_command_line_refresh(spark, tmp_path, capsys):
     work = golden_work(tmp_path)
     assert main(["refresh-csv", work, "--run-date", "2024-03-01"]) == 0
     assert "13 history rows" in capsys.readouterr().out
+
+
+def test_same_result_with_ansi_mode_off(spark, tmp_path):
+    work_on = golden_work(tmp_path / "on")
+    on = rows(refresh_csv(spark, work_on, D))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = rows(refresh_csv(spark, golden_work(tmp_path / "off"), D))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off == typed(HISTORY_AFTER)
