@@ -77,6 +77,39 @@ def history_findings(text: DataFrame, run_date, source: str) -> DataFrame:
     )
 
 
+def history_refusals(text: DataFrame, run_date) -> DataFrame:
+    """What makes a stored history unmergeable, as cheaply as possible: (problem, osm_id).
+
+    The row problems of :func:`history_findings`, plus one row per key open
+    twice (not one per open row), so no join back to the rows is needed; an
+    empty result means the history may be merged.
+    """
+    d = day(run_date)
+    parsed = text.select(
+        blank_as_null(model.KEY).alias("_key"),
+        parse_stored_date(model.VALID_FROM).alias("_from"),
+        parse_stored_end(model.VALID_TO).alias("_to"),
+        F.col(model.KEY).alias("osm_id"),
+    )
+    vf, vt = F.col("_from"), F.col("_to")
+    problem = (
+        F.when(F.col("_key").isNull(), F.lit("null_key"))
+        .when(vf.isNull(), F.lit("bad_from"))
+        .when(vt.isNull(), F.lit("bad_to"))
+        .when(vt < vf, F.lit("inverted"))
+        .when((vf > d) | (~is_open(vt) & (vt > d)), F.lit("after_run_date"))
+    )
+    row_level = parsed.select(problem.alias("problem"), "osm_id").filter(F.col("problem").isNotNull())
+    twice = (
+        parsed.filter(F.col("_key").isNotNull() & is_open(vt))
+        .groupBy("_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .select(F.lit("open_twice").alias("problem"), F.col("_key").alias("osm_id"))
+    )
+    return row_level.unionByName(twice)
+
+
 def history_findings_summary(findings: DataFrame) -> DataFrame:
     """Findings and distinct stored keys per source and problem."""
     return findings.groupBy("source", "problem").agg(

@@ -58,3 +58,17 @@ def test_approx_top_names_within_bounds(spark, sf001):
         for name, true in names.items():
             if true > tenth + 0.02 * n:
                 assert name in got[level]
+
+
+@pytest.mark.parametrize("table", ["boundary_history", "boundary_history_legacy"])
+def test_refusals_agree_with_findings(spark, data_root, table):
+    from dimhistory.operators import validation
+    from dimhistory.plans import inputs
+
+    for folder in ("sf0.01", "odd"):
+        text = inputs.history_text(spark, f"{data_root}/{folder}", table)
+        findings = validation.history_findings(text, "2024-03-01", table)
+        refusals = validation.history_refusals(text, "2024-03-01")
+        assert {r.problem for r in findings.select("problem").distinct().collect()} == {
+            r.problem for r in refusals.select("problem").distinct().collect()
+        }
