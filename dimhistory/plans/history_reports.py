@@ -81,6 +81,19 @@ def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.overlaps(inputs.history(spark, folder))
 
 
+HISTORY_ACTIVITY_BY_DAY_SQL = "WITH" + HISTORY_SQL + """,
+events AS (
+  SELECT VALID_FROM AS day, 1 AS opened, 0 AS closed FROM history
+  UNION ALL
+  SELECT VALID_TO, 0, 1 FROM history WHERE VALID_TO <> DATE '9999-12-31')
+SELECT day, sum(opened) AS opened, sum(closed) AS closed FROM events WHERE day IS NOT NULL GROUP BY day"""
+
+
+def history_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions opened and closed per day in the stored history, to spot mass changes."""
+    return timeline.activity_by_day(inputs.history(spark, folder))
+
+
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The history with back-to-back versions of equal tracked values collapsed."""
     return timeline.compact(inputs.history(spark, folder))
