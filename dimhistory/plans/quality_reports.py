@@ -8,7 +8,6 @@ the session and a folder of tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.functions import blank_as_null

@@ -10,7 +10,6 @@ from collections import Counter
 import pytest
 
 from dimhistory.operators import scd2
-from dimhistory.operators.validation import ValidationError
 from dimhistory.plans.jobs import refresh_csv
 from dimhistory.sources.extract_text import MissingColumn
 from dimhistory.sources.history_io import read_history_csv
