@@ -61,3 +61,28 @@ def test_refresh_stream_merges_in_arrival_order(spark, sf001):
     h = python_merge(_snapshot(sf001, "2024-03-04", latest), h, dt.date(2024, 3, 4))
     want = Counter(tuple(x.isoformat() if isinstance(x, dt.date) else x for x in r) for r in h)
     assert spark_rows(st.refresh_stream(spark, sf001)) == want
+
+
+def test_refresh_stream_restarts_from_its_checkpoint(spark, sf001, tmp_path):
+    from dimhistory.plans import inputs
+    from dimhistory.streaming.refresh_stream import RefreshStream, start_refresh_stream
+
+    catalog = spark.read.parquet(f"{sf001}/extract_files.parquet")
+    rows = catalog.orderBy("delivered_at", "delivery_id").collect()
+    arrivals = str(tmp_path / "arrivals")
+
+    def arrive(batch):
+        for r in batch:  # one file per delivered file, in arrival order
+            spark.createDataFrame([r], catalog.schema).write.mode("append").parquet(arrivals)
+
+    def run(state, checkpoint):
+        refresher = RefreshStream(spark, inputs.deliveries(spark, sf001).lines, inputs.history(spark, sf001), state)
+        stream = spark.readStream.schema(catalog.schema).option("maxFilesPerTrigger", 4).parquet(arrivals)
+        start_refresh_stream(stream, refresher, checkpoint).awaitTermination()
+        return refresher
+
+    arrive(rows[:11])
+    run(str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    arrive(rows[11:])
+    resumed = run(str(tmp_path / "state"), str(tmp_path / "ckpt")).history()
+    assert spark_rows(resumed) == spark_rows(st.refresh_stream(spark, sf001))
