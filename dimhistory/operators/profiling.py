@@ -17,7 +17,7 @@ from dimhistory import model
 from dimhistory.functions import blank_as_null
 
 # Text that is an optional minus sign followed by ASCII digits.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # A Unicode white-space character at the start or the end of the text.
 _PADDED = r"^\p{IsWhite_Space}|\p{IsWhite_Space}\z"
 # Longest name that is not reported as long.

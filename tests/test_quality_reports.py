@@ -72,3 +72,12 @@ def test_refusals_agree_with_findings(spark, data_root, table):
         found = {r.problem for r in findings.select("problem").distinct().collect()}
         refused = {r.problem for r in refusals.select("problem").distinct().collect()}
         assert refused <= found and bool(refused) == bool(found)
+
+
+def test_numeric_collisions_take_whole_text_only(spark):
+    from dimhistory.operators.profiling import numeric_key_collisions
+
+    # made-up ids, including one with a trailing line break and one with padding
+    ids = spark.createDataFrame([("7",), ("07",), ("-0",), ("0",), ("12",), ("12\n",), (" 12",), ("99999999999999999999",)], "osm_id string")
+    got = {r.int_value: (list(r.spellings), r.units) for r in numeric_key_collisions(ids).collect()}
+    assert got == {7: (["07", "7"], 2), 0: (["-0", "0"], 2)}
