@@ -178,6 +178,11 @@ def level_extract_scan(spark: SparkSession, folder: str) -> DataFrame:
     """
     deliveries = inputs.deliveries(spark, folder)
     validation.require_complete_headers(deliveries.files)
+    return scan_lines(deliveries)
+
+
+def scan_lines(deliveries) -> DataFrame:
+    """Delivered lines with their file's date, level and name; empty text as NULL."""
     tagged = lines_with_files(deliveries)
     return tagged.select(
         "delivery_id",
