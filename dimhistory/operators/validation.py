@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimhistory import model
 from dimhistory.functions import blank_as_null, day, is_open, parse_stored_date, parse_stored_end
 from dimhistory.operators.joins import broadcast_if_small, skew_safe_join
-from dimhistory.sources.deliveries import Deliveries, chosen_files, rank_deliveries
+from dimhistory.sources.deliveries import Deliveries, chosen_files, lines_in_files, rank_deliveries
 
 
 class ValidationError(RuntimeError):
@@ -207,7 +207,7 @@ def level_file_status(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> Dat
         .withColumn("file_level", F.explode(F.array(*[F.lit(lv) for lv in levels])))
     )
     chosen = chosen_files(deliveries.files, levels).select("extract_date", "file_level", "delivery_id")
-    with_lines = deliveries.lines.select("delivery_id").distinct()
+    with_lines = lines_in_files(deliveries.lines, chosen).select("delivery_id").distinct()
     status = wanted.join(chosen, ["extract_date", "file_level"], "left").join(
         with_lines.withColumn("_has_lines", F.lit(True)), "delivery_id", "left"
     )
@@ -223,7 +223,7 @@ def level_file_status(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> Dat
 def level_counts(deliveries: Deliveries) -> DataFrame:
     """Lines and distinct non-blank keys of the counted file of every date and level."""
     chosen = chosen_files(deliveries.files).select("extract_date", "file_level", "delivery_id")
-    stats = line_stats(deliveries.lines.join(broadcast_if_small(chosen.select("delivery_id")), "delivery_id", "left_semi"))
+    stats = line_stats(lines_in_files(deliveries.lines, chosen))
     out = chosen.join(stats, "delivery_id", "left")
     return out.select(
         "extract_date",

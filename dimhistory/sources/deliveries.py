@@ -136,17 +136,37 @@ def lines_of(lines: DataFrame, chosen: list[tuple[int, int]]) -> DataFrame:
     return lines.filter(F.col("delivery_id").isin(*ids)).withColumn("file_level", level_of)
 
 
+# Up to this many file ids are pushed into the scan of the lines as an IN list.
+MAX_PUSHED_FILE_IDS = 10_000
+
+
+def lines_in_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the files listed in ``files`` (a catalog subset).
+
+    The catalog holds one row per delivered file, so its ids are fetched and
+    pushed into the scan as an ``IN`` filter, letting the reader skip the row
+    groups of every other file.  Past ``MAX_PUSHED_FILE_IDS`` ids the lines are
+    semi-joined to the catalog instead.
+    """
+    ids = [r[0] for r in files.select("delivery_id").distinct().limit(MAX_PUSHED_FILE_IDS + 1).collect()]
+    if len(ids) > MAX_PUSHED_FILE_IDS:
+        return lines.join(files.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    if not ids:
+        return lines.limit(0)
+    return lines.filter(F.col("delivery_id").isin(*ids))
+
+
 def lines_with_files(deliveries: Deliveries, files: DataFrame | None = None) -> DataFrame:
     """Lines joined to their catalog row (extract_date, file_level, file_name, delivered_at).
 
-    The catalog has one row per delivered file, so it is broadcast: it is the
-    metadata of the files, bounded by days x levels, not by the data.
+    The catalog has one row per delivered file (days x levels, not the data);
+    it is broadcast after its size is checked.
     """
+    from dimhistory.operators.joins import broadcast_if_small
+
     files = deliveries.files if files is None else files
-    return deliveries.lines.join(
-        F.broadcast(files.select("delivery_id", "extract_date", "file_level", "file_name", "delivered_at")),
-        "delivery_id",
-    )
+    catalog = files.select("delivery_id", "extract_date", "file_level", "file_name", "delivered_at")
+    return deliveries.lines.join(broadcast_if_small(catalog), "delivery_id")
 
 
 def clean_text(df: DataFrame, columns) -> DataFrame:
