@@ -1,13 +1,13 @@
 """Ancestor chains of a dictionary snapshot, and what follows from them.
 
-The chain of a unit is found by following PAR_OSM_ID one step per round: the
-rows whose chain is still open look up their current ancestor in the
-snapshot with one join, and rows whose chain ended drop out of the frontier.
-The number of rounds is the depth of the deepest chain (one per level in a
-well-formed dictionary); each round's result is checkpointed into the
-session's checkpoint folder, which cuts the lineage and makes the loop's
-"anything left?" test a cheap read.  A parent shared by a large share of the
-rows (a country) is looked up through :func:`skew_safe_join`.
+The chain of a unit is found by pointer doubling over PAR_OSM_ID: in each
+round every open chain looks up the chain found so far of its current
+ancestor and appends it, so the rounds needed grow with the logarithm of the
+deepest chain (three or four for a dictionary of eight levels).  Each round's
+result is checkpointed into the session's checkpoint folder, which cuts the
+lineage and makes the loop's "anything left?" test a cheap read.  An ancestor
+shared by a large share of the rows (a country) is looked up through
+:func:`skew_safe_join`.
 
 A chain stops at a root (NULL parent), at an orphan (a parent id that is no
 key of the snapshot), or at a cycle (a parent already on the chain, the unit
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +33,15 @@ def chains(snapshot: DataFrame) -> DataFrame:
     """Per unit: OSM_ID, own_name, level, path (ancestor ids, nearest first), names, end.
 
     ``names`` holds the NAME of each ancestor in ``path``, in the same order.
+
+    Pointer doubling: every unit keeps the part of its chain found so far and
+    the next ancestor to look up.  In a round each open chain looks up that
+    ancestor's own chain-so-far and appends it whole, up to the first element
+    already on the unit's chain (a cycle), so chain lengths double per round
+    and a chain of depth d needs about log2(d) + 1 rounds.  Each round's state
+    is checkpointed; the ancestor a third of the chains point to (a country)
+    goes through the broadcast path of :func:`skew_safe_join`.
     """
-    partitions = int(snapshot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The lookup side is partitioned on its key once and kept: every round then
-    # shuffles only the open chains, never the whole dictionary again.
-    nodes = (
-        snapshot.select(
-            F.col(model.KEY).alias("_nid"), F.col(model.PARENT).alias("_npar"), F.col(model.NAME).alias("_nname")
-        )
-        .filter(F.col("_nid").isNotNull())
-        .repartition(partitions, "_nid")
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
     state = snapshot.select(
         F.col(model.KEY).alias("OSM_ID"),
         F.col(model.NAME).alias("_own_name"),
@@ -57,11 +52,23 @@ def chains(snapshot: DataFrame) -> DataFrame:
         F.when(F.col(model.PARENT).isNull(), F.lit(ROOT)).alias("_end"),
     )
     state = checkpoint(state)
-    finished = [state.filter(F.col("_end").isNotNull())]
-    active = state.filter(F.col("_end").isNull())
     hot_rows = hot_key_rows(snapshot)
-    remaining = active.count()
+    remaining = state.filter(F.col("_end").isNull()).count()
     while remaining:
+        lookup = (
+            state.filter(F.col("OSM_ID").isNotNull())
+            .select(
+                F.col("OSM_ID").alias("_xid"),
+                F.col("_own_name").alias("_xname"),
+                F.col("_path").alias("_xpath"),
+                F.col("_names").alias("_xnames"),
+                F.col("_cur").alias("_xcur"),
+                F.col("_end").alias("_xend"),
+            )
+            .distinct()
+        )
+        done = state.filter(F.col("_end").isNotNull())
+        active = state.filter(F.col("_end").isNull())
         on_chain = F.coalesce(
             (F.col("_cur") == F.col("OSM_ID")) | F.array_contains(F.col("_path"), F.col("_cur")), F.lit(False)
         )
@@ -69,26 +76,41 @@ def chains(snapshot: DataFrame) -> DataFrame:
         probe = active.filter(~on_chain)
         if remaining < hot_rows:
             # fewer open chains than rows that make a key hot: no key can be hot
-            looked = probe.join(nodes, F.col("_cur") == F.col("_nid"), "left")
+            looked = probe.join(lookup, F.col("_cur") == F.col("_xid"), "left")
         else:
-            looked = skew_safe_join(probe, nodes, "_cur", "_nid", "left", threshold=hot_rows)
-        found = F.col("_nid").isNotNull()
+            looked = skew_safe_join(probe, lookup, "_cur", "_xid", "left", threshold=hot_rows)
+        found = F.col("_xid").isNotNull()
+        # computed before the projection below: that projection defines a new
+        # _path, and a lambda in the same select list would see the new one
+        looked = looked.withColumns(
+            {
+                "_chain_ids": F.concat(F.array(F.col("_xid")), F.col("_xpath")),
+                "_chain_names": F.concat(F.array(F.col("_xname")), F.col("_xnames")),
+            }
+        ).withColumn(
+            # 1-based position of the first looked-up element already on this unit's chain, else 0
+            "_repeat_at",
+            F.array_position(
+                F.transform(
+                    F.col("_chain_ids"), lambda c: (c == F.col("OSM_ID")) | F.array_contains(F.col("_path"), c)
+                ),
+                True,
+            ),
+        )
+        repeat_at = F.col("_repeat_at")
+        take = F.when(repeat_at > 0, repeat_at - 1).otherwise(F.size("_chain_ids"))
         stepped = looked.select(
             "OSM_ID",
             "_own_name",
             "_level",
-            F.when(found, F.concat(F.col("_path"), F.array(F.col("_cur")))).otherwise(F.col("_path")).alias("_path"),
-            F.when(found, F.concat(F.col("_names"), F.array(F.col("_nname")))).otherwise(F.col("_names")).alias("_names"),
-            F.when(found, F.col("_npar")).otherwise(F.col("_cur")).alias("_cur"),
-            F.when(~found, F.lit(ORPHAN)).when(F.col("_npar").isNull(), F.lit(ROOT)).alias("_end"),
+            F.when(found, F.concat(F.col("_path"), F.slice("_chain_ids", 1, take))).otherwise(F.col("_path")).alias("_path"),
+            F.when(found, F.concat(F.col("_names"), F.slice("_chain_names", 1, take))).otherwise(F.col("_names")).alias("_names"),
+            F.when(found, F.col("_xcur")).otherwise(F.col("_cur")).alias("_cur"),
+            F.when(~found, F.lit(ORPHAN)).when(repeat_at > 0, F.lit(CYCLE)).otherwise(F.col("_xend")).alias("_end"),
         )
-        step = checkpoint(cycled.unionByName(stepped))
-        finished.append(step.filter(F.col("_end").isNotNull()))
-        active = step.filter(F.col("_end").isNull())
-        remaining = active.count()
-    nodes.unpersist()
-    done = reduce(DataFrame.unionByName, finished)
-    return done.select(
+        state = checkpoint(done.unionByName(cycled).unionByName(stepped))
+        remaining = state.filter(F.col("_end").isNull()).count()
+    return state.select(
         "OSM_ID",
         F.col("_own_name").alias("own_name"),
         F.col("_level").alias("level"),

@@ -113,3 +113,20 @@ def test_every_snapshot_row_gets_a_chain_on_odd_rows(spark, data_root):
     rows = duckdb_rows(folder, mr.HIERARCHY_SNAPSHOT_SQL)
     got = Counter(r.OSM_ID for r in hr.unit_ancestry(spark, folder).collect())
     assert got == Counter(k for k, _, _, _ in rows.elements())
+
+
+def test_chains_on_built_shapes(spark):
+    from dimhistory.operators import ancestry
+
+    # made-up units: a chain 40 deep, cycles of length 1, 2 and 5, a tail running into a cycle,
+    # an orphan chain and a few roots
+    rows = [("c0", None)] + [(f"c{i}", f"c{i - 1}") for i in range(1, 40)]
+    rows += [("s", "s"), ("p", "q"), ("q", "p")]
+    rows += [(f"r{i}", f"r{(i + 1) % 5}") for i in range(5)] + [("t0", "t1"), ("t1", "t2"), ("t2", "r3")]
+    rows += [("o1", "missing"), ("o2", "o1"), ("o3", "o2"), ("root2", None)]
+    snapshot = [(k, p, f"name {k}", 4) for k, p in rows]
+    df = spark.createDataFrame(snapshot, "OSM_ID string, PAR_OSM_ID string, NAME string, LEVEL int")
+    got = {r.OSM_ID: (list(r.path), r.end) for r in ancestry.ancestry(ancestry.chains(df)).collect()}
+    assert got == walk(snapshot)
+    names = {r.OSM_ID: r.full_name for r in ancestry.full_names(ancestry.chains(df)).collect()}
+    assert names["c3"] == "name c0 / name c1 / name c2 / name c3"
