@@ -225,3 +225,19 @@ def test_same_result_with_ansi_mode_off(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert on == off == typed(HISTORY_AFTER)
+
+
+def test_failed_verification_puts_the_old_history_back(spark, tmp_path, monkeypatch):
+    import dimhistory.plans.publish as publish
+
+    work = golden_work(tmp_path)
+    before = rows(read_history_csv(spark, os.path.join(work, "history")))
+
+    def always_differs(computed, stored, what):
+        raise publish.ValidationError(f"{what} differs")
+
+    monkeypatch.setattr(publish, "require_same", always_differs)
+    with pytest.raises(publish.ValidationError):
+        refresh_csv(spark, work, D)
+    assert rows(read_history_csv(spark, os.path.join(work, "history"))) == before
+    assert sorted(os.listdir(work)) == ["extracts", "history"]
