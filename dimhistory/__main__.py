@@ -51,13 +51,21 @@ def main(argv=None) -> int:
             p.add_argument("--driver", default=None)
         if name == "replay":
             p.add_argument("--state-dir", required=True)
+        if name in ("refresh-csv", "refresh-jdbc"):
+            p.add_argument(
+                "--single-line-extracts",
+                action="store_true",
+                help="the delivered files have no line breaks inside values, so large files may be split",
+            )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dimhistory {args.command}").getOrCreate()
     if args.command == "refresh-csv":
-        out = jobs.refresh_csv(spark, args.path, args.run_date)
+        out = jobs.refresh_csv(spark, args.path, args.run_date, multi_line=not args.single_line_extracts)
     elif args.command == "refresh-jdbc":
-        out = jobs.refresh_jdbc(spark, args.path, _connection(args), args.run_date)
+        out = jobs.refresh_jdbc(
+            spark, args.path, _connection(args), args.run_date, multi_line=not args.single_line_extracts
+        )
     elif args.command == "migrate":
         out = jobs.migrate_csv_to_jdbc(spark, args.path, _connection(args), args.run_date)
     else:
