@@ -12,12 +12,15 @@ micro-batch's arrivals are applied in ``delivered_at`` order:
 * a snapshot with NULL or repeated keys is refused and the date waits for a
   re-delivery.
 
-State lives under ``state_dir``: each merged history is a new Parquet folder,
-and every micro-batch leaves a marker naming the history it ended with, so a
-micro-batch replayed after a restart is recognised and skipped.  Nothing is
-overwritten or deleted.  The line content of a file is read from the lines
-table when its date is merged; only catalog rows (metadata, bounded by the
-micro-batch size) reach the driver.
+State lives under ``state_dir``.  A closed version never changes, so a merge
+only reads the open versions: it writes the still-open rows and the rows it
+closed as a new Parquet folder, partitioned on ``is_open``.  Every micro-batch
+leaves a marker naming the open versions and the closed parts it ended with,
+so a micro-batch replayed after a restart is recognised and skipped.  The
+history is the stored closed versions, every merge's closed rows and the last
+open rows.  Nothing is overwritten or deleted.  The line content of a file is
+read from the lines table when its date is merged; only catalog rows
+(metadata, bounded by the micro-batch size) reach the driver.
 """
 
 from __future__ import annotations
@@ -29,12 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory import model
+from dimhistory.functions import is_open
 from dimhistory.operators import scd2
 from dimhistory.operators.hierarchy import build_snapshot
-from dimhistory.operators.validation import snapshot_findings
+from dimhistory.operators.validation import history_refusals, require_none, snapshot_findings
 from dimhistory.plans.publish import run_id
 from dimhistory.session import FileSystem
 from dimhistory.sources.deliveries import FILE_COLUMNS, Deliveries
+from dimhistory.sources.history import closed_versions, format_history, open_versions
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +67,24 @@ class RefreshStream:
     def _last_state(self) -> dict:
         markers = self.fs.glob(f"{self.state_dir}/batches/batch=*")
         if not markers:
-            return {"history": None, "last_date": None, "catalogs": []}
+            return {"merges": [], "last_date": None, "catalogs": []}
         return json.loads(self.fs.read_text(markers[-1]))
 
+    def _read_merge(self, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{model.HISTORY_DDL}, is_open boolean").parquet(path)
+
+    def _open_after(self, merges: list) -> DataFrame:
+        if not merges:
+            return open_versions(self.initial_history)
+        return self._read_merge(merges[-1]).filter(F.col("is_open")).select(*model.HISTORY_COLUMNS)
+
     def history(self) -> DataFrame:
         """The history after the last applied micro-batch."""
-        state = self._last_state()
-        return self.spark.read.parquet(state["history"]) if state["history"] else self.initial_history
+        merges = self._last_state()["merges"]
+        out = self._open_after(merges).unionByName(closed_versions(self.initial_history))
+        for path in merges:
+            out = out.unionByName(self._read_merge(path).filter(~F.col("is_open")).select(*model.HISTORY_COLUMNS))
+        return out
 
     def events(self) -> DataFrame:
         paths = self.fs.glob(f"{self.state_dir}/events/*")
@@ -89,15 +105,13 @@ class RefreshStream:
             else self.spark.createDataFrame([], _CATALOG_DDL)
         )
         arrivals = batch.select(*FILE_COLUMNS).orderBy("delivered_at", "delivery_id").collect()
-        history_path = state["history"]
-        current = self.spark.read.parquet(history_path) if history_path else self.initial_history
+        merges = list(state["merges"])
         last_date = model.as_date(state["last_date"]) if state["last_date"] else None
         events = []
         for i, a in enumerate(arrivals):
             action = self._consider(a, last_date)
             if action == "consider":
                 catalog = known.unionByName(self.spark.createDataFrame(arrivals[: i + 1], _CATALOG_DDL))
-                deliveries = Deliveries(catalog, self.lines)
                 present = {
                     r.file_level
                     for r in catalog.filter(F.col("extract_date") == F.lit(a.extract_date))
@@ -106,14 +120,21 @@ class RefreshStream:
                 if not set(model.LOADED_LEVELS) <= present:
                     action = "waiting"
                 else:
-                    snapshot = build_snapshot(deliveries, a.extract_date)
+                    snapshot = build_snapshot(Deliveries(catalog, self.lines), a.extract_date)
                     if snapshot_findings(snapshot).limit(1).collect():
                         action = "rejected"
                     else:
-                        merged = scd2.merge(snapshot, current, a.extract_date)
-                        history_path = f"{self.state_dir}/history/batch={batch_id:010d}-{i:04d}-{attempt}"
-                        merged.write.parquet(history_path)
-                        current = self.spark.read.parquet(history_path)
+                        if not merges:
+                            require_none(
+                                history_refusals(format_history(self.initial_history), a.extract_date),
+                                "stored history",
+                            )
+                        current_open = scd2.guard_history(self._open_after(merges), a.extract_date)
+                        classified = scd2.classify_unique(snapshot, current_open)
+                        emitted = scd2.merge_classified(classified, current_open.limit(0), a.extract_date)
+                        path = f"{self.state_dir}/merges/batch={batch_id:010d}-{i:04d}-{attempt}"
+                        emitted.withColumn("is_open", is_open(model.VALID_TO)).write.partitionBy("is_open").parquet(path)
+                        merges.append(path)
                         last_date = a.extract_date
                         action = "merged"
             events.append((batch_id, a.delivery_id, a.extract_date, action))
@@ -127,7 +148,7 @@ class RefreshStream:
                 f"{self.state_dir}/events/batch={batch_id:010d}-{attempt}"
             )
         marker = {
-            "history": history_path,
+            "merges": merges,
             "last_date": last_date.isoformat() if last_date else None,
             "catalogs": catalogs,
         }
