@@ -17,7 +17,6 @@ with different values makes its chains branch.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
