@@ -152,16 +152,24 @@ def rekey_candidates(report: DataFrame) -> DataFrame:
 def merge_violations(merged: DataFrame, snapshot: DataFrame, history: DataFrame, classified: DataFrame) -> DataFrame:
     """Rows a correct merge never produces: (problem, OSM_ID); empty when the merge is sound."""
     open_m = merged.filter(F.col(model.VALID_TO) == F.lit(model.OPEN_END))
-    open_by_key = open_m.groupBy(model.KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(model.NAME, model.PARENT)).alias("_m")
-    )
     s = snapshot.select(F.col(model.KEY).alias("_sk"), F.col(model.NAME).alias("_sn"), F.col(model.PARENT).alias("_sp"))
-    matched = s.join(open_by_key, s["_sk"] == open_by_key[model.KEY], "left")
-    mismatch = matched.filter(
-        F.col("_n").isNull() | (F.col("_n") != 1)
-        | ~same(F.col("_sn"), F.col("_m." + model.NAME)) | ~same(F.col("_sp"), F.col("_m." + model.PARENT))
-    ).select(F.lit("open_mismatch").alias("problem"), F.col("_sk").alias(model.KEY))
-    stale = open_by_key.join(s, open_by_key[model.KEY] == s["_sk"], "left_anti").select(
+    equal_open = (
+        open_m.join(
+            s,
+            (open_m[model.KEY] == s["_sk"])
+            & same(open_m[model.NAME], s["_sn"])
+            & same(open_m[model.PARENT], s["_sp"]),
+        )
+        .groupBy(F.col("_sk").alias("_ek"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    mismatch = (
+        s.join(equal_open, s["_sk"] == equal_open["_ek"], "left")
+        .filter(F.coalesce(F.col("_n"), F.lit(0)) != 1)
+        .select(F.lit("open_mismatch").alias("problem"), F.col("_sk").alias(model.KEY))
+    )
+    open_keys = open_m.select(model.KEY).distinct()
+    stale = open_keys.join(s, open_keys[model.KEY] == s["_sk"], "left_anti").select(
         F.lit("stale_open").alias("problem"), F.col(model.KEY)
     )
     six = list(model.HISTORY_COLUMNS)

@@ -10,11 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.operators import ancestry, scd2
 from dimhistory.plans import inputs
-from dimhistory.plans.merge_reports import CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, HISTORY_SQL, SNAPSHOT_SQL
+from dimhistory.plans.merge_reports import (
+    CHOSEN_FILES_SQL,
+    DICTIONARY_LINES_SQL,
+    HISTORY_SQL,
+    PAIRED_SQL,
+    SNAPSHOT_SQL,
+)
 from dimhistory.sources.history import open_versions
 
 _SNAPSHOT_CTES = "WITH" + ",".join([CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL])
 
+# Chains by recursion: follow the parent while it exists in the snapshot and is not already on
+# the chain; the longest walk of a unit is its chain, and how the last step stopped is its end.
+CHAIN_WALK_SQL = """
+walk(OSM_ID, cur, path, names) AS (
+  SELECT OSM_ID, PAR_OSM_ID, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]) FROM snapshot
+  UNION ALL
+  SELECT w.OSM_ID, p.PAR_OSM_ID, list_append(w.path, w.cur), list_append(w.names, p.NAME)
+  FROM walk AS w JOIN snapshot AS p ON p.OSM_ID = w.cur
+  WHERE w.cur <> w.OSM_ID AND NOT list_contains(w.path, w.cur)),
+chain AS (
+  SELECT s.OSM_ID, s.NAME AS own_name, s.LEVEL, w.path, w.names,
+         CASE WHEN w.cur IS NULL THEN 'root'
+              WHEN w.cur = w.OSM_ID OR list_contains(w.path, w.cur) THEN 'cycle'
+              ELSE 'orphan' END AS "end",
+         CASE WHEN len(w.path) > 0 THEN w.path[len(w.path)] ELSE s.OSM_ID END AS root_id,
+         CASE WHEN len(w.path) > 0 THEN w.names[len(w.names)] ELSE s.NAME END AS root_name
+  FROM snapshot AS s
+  JOIN (SELECT *, row_number() OVER (PARTITION BY OSM_ID ORDER BY len(path) DESC) AS rn FROM walk) AS w
+    ON w.OSM_ID = s.OSM_ID AND w.rn = 1)"""
+_CHAIN_CTES = "WITH RECURSIVE" + ",".join([CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL, CHAIN_WALK_SQL])
+
+UNIT_ANCESTRY_SQL = _CHAIN_CTES + """
+SELECT OSM_ID, path, CAST(len(path) AS INTEGER) AS depth, root_id, "end" FROM chain"""
+
+UNIT_FULL_NAMES_SQL = _CHAIN_CTES + """
+SELECT OSM_ID,
+       CASE WHEN len(list_filter(list_append(list_reverse(names), own_name), lambda n: n IS NOT NULL)) > 0
+            THEN array_to_string(list_filter(list_append(list_reverse(names), own_name), lambda n: n IS NOT NULL), ' / ')
+       END AS full_name
+FROM chain"""
+
+SUBTREE_SIZES_SQL = _CHAIN_CTES + """,
+kids AS (SELECT PAR_OSM_ID AS k, count(*) AS n FROM snapshot WHERE PAR_OSM_ID <> OSM_ID GROUP BY 1),
+below AS (SELECT a AS k, count(*) AS n FROM (SELECT unnest(path) AS a FROM chain) AS x GROUP BY 1)
+SELECT s.OSM_ID, s.LEVEL, coalesce(kids.n, 0) AS children, coalesce(below.n, 0) AS descendants
+FROM snapshot AS s LEFT JOIN kids ON kids.k = s.OSM_ID LEFT JOIN below ON below.k = s.OSM_ID"""
+
+UNITS_PER_COUNTRY_SQL = _CHAIN_CTES + """
+SELECT root_id, any_value(root_name) AS root_name, LEVEL, count(*) AS units FROM chain GROUP BY root_id, LEVEL"""
+
 
 def _chains(spark: SparkSession, folder: str) -> DataFrame:
     return ancestry.chains(inputs.snapshot(spark, folder))
@@ -48,6 +94,14 @@ def changes_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return ancestry.changes_by_root(report, ancestry.ancestry(ancestry.chains(snapshot)))
 
 
+CHANGES_BY_COUNTRY_SQL = "WITH RECURSIVE" + ",".join(
+    [CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL, CHAIN_WALK_SQL, HISTORY_SQL, PAIRED_SQL]
+) + """
+SELECT CASE WHEN p.change_type = 'delete' THEN (SELECT c.root_id FROM chain AS c WHERE c.OSM_ID = p.old_par)
+            ELSE (SELECT c.root_id FROM chain AS c WHERE c.OSM_ID = p.OSM_ID) END AS root_id,
+       p.change_type, count(*) AS keys
+FROM paired AS p GROUP BY 1, 2"""
+
 ORPHAN_UNITS_SQL = _SNAPSHOT_CTES + """
 SELECT OSM_ID, PAR_OSM_ID, LEVEL FROM snapshot s
 WHERE PAR_OSM_ID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM snapshot p WHERE p.OSM_ID = s.PAR_OSM_ID)"""

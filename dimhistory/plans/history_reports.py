@@ -151,6 +151,29 @@ def rekey_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return diffs.rekey_candidates(scd2.change_report(inputs.classified(spark, folder)))
 
 
+MERGE_INVARIANT_CHECK_SQL = MERGE_INPUTS_SQL + "," + MERGED_HISTORY_SQL + """,
+open_m AS (SELECT * FROM merged WHERE VALID_TO = DATE '9999-12-31'),
+closed_h AS (SELECT OSM_ID, PAR_OSM_ID, NAME, LEVEL, VALID_FROM, VALID_TO, count(*) AS n
+             FROM closed_v GROUP BY ALL)
+SELECT 'open_mismatch' AS problem, s.OSM_ID FROM snapshot AS s
+WHERE (SELECT count(*) FROM open_m AS o WHERE o.OSM_ID = s.OSM_ID AND o.NAME IS NOT DISTINCT FROM s.NAME
+       AND o.PAR_OSM_ID IS NOT DISTINCT FROM s.PAR_OSM_ID) <> 1
+UNION ALL
+SELECT DISTINCT 'stale_open', o.OSM_ID FROM open_m AS o
+WHERE NOT EXISTS (SELECT 1 FROM snapshot AS s WHERE s.OSM_ID = o.OSM_ID)
+UNION ALL
+SELECT 'closed_lost', h.OSM_ID FROM closed_h AS h
+WHERE h.n > (SELECT count(*) FROM merged AS m WHERE m.OSM_ID IS NOT DISTINCT FROM h.OSM_ID
+             AND m.PAR_OSM_ID IS NOT DISTINCT FROM h.PAR_OSM_ID AND m.NAME IS NOT DISTINCT FROM h.NAME
+             AND m.LEVEL IS NOT DISTINCT FROM h.LEVEL AND m.VALID_FROM IS NOT DISTINCT FROM h.VALID_FROM
+             AND m.VALID_TO IS NOT DISTINCT FROM h.VALID_TO)
+UNION ALL
+SELECT 'inverted', OSM_ID FROM merged WHERE VALID_TO < VALID_FROM
+UNION ALL
+SELECT 'count', NULL WHERE (SELECT count(*) FROM merged) <> (SELECT count(*) FROM history)
+  + (SELECT count(*) FROM paired WHERE change_type IN ('insert', 'update'))"""
+
+
 def merge_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the laws a correct merge keeps; empty for a sound merge."""
     snapshot = inputs.snapshot(spark, folder)

@@ -9,6 +9,11 @@ from dimhistory.plans import merge_reports as mr
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
+    (hr.unit_ancestry, hr.UNIT_ANCESTRY_SQL),
+    (hr.unit_full_names, hr.UNIT_FULL_NAMES_SQL),
+    (hr.subtree_sizes, hr.SUBTREE_SIZES_SQL),
+    (hr.units_per_country, hr.UNITS_PER_COUNTRY_SQL),
+    (hr.changes_by_country, hr.CHANGES_BY_COUNTRY_SQL),
     (hr.orphan_units, hr.ORPHAN_UNITS_SQL),
     (hr.self_parent_units, hr.SELF_PARENT_UNITS_SQL),
     (hr.parent_level_check, hr.PARENT_LEVEL_CHECK_SQL),

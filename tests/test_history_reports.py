@@ -30,6 +30,24 @@ def test_matches_sql(spark, sf001, query, sql):
 
 def test_merge_invariants_hold(spark, sf001):
     assert hr.merge_invariant_check(spark, sf001).count() == 0
+    assert_same(hr.merge_invariant_check(spark, sf001), sf001, hr.MERGE_INVARIANT_CHECK_SQL)
+
+
+def test_merge_invariants_catch_a_broken_merge(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from dimhistory.operators import diffs, scd2
+    from dimhistory.plans import inputs
+
+    snapshot, history = inputs.snapshot(spark, sf001), inputs.history(spark, sf001)
+    classified = scd2.classify(snapshot, scd2.open_versions(history))
+    merged = scd2.merge(snapshot, history, "2024-03-01")
+    # a merge that lost every closed row of one key and opened a stale extra version
+    broken = merged.filter(F.col("VALID_TO") == F.lit("9999-12-31").cast("date")).unionByName(
+        merged.limit(1).withColumn("OSM_ID", F.lit("no such unit")).withColumn("VALID_TO", F.lit("9999-12-31").cast("date"))
+    )
+    problems = {r.problem for r in diffs.merge_violations(broken, snapshot, history, classified).collect()}
+    assert {"closed_lost", "stale_open", "count"} <= problems
 
 
 def test_remerge_changes_nothing(spark, sf001):
