@@ -94,6 +94,23 @@ def history_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.activity_by_day(inputs.history(spark, folder))
 
 
+HISTORY_COMPACTION_SQL = "WITH" + HISTORY_SQL + """,
+v AS (SELECT DISTINCT * FROM history),
+o AS (
+  SELECT *, row_number() OVER w AS seq,
+         CASE WHEN VALID_FROM = CAST(lag(VALID_TO) OVER w + INTERVAL 1 DAY AS DATE)
+               AND NAME IS NOT DISTINCT FROM lag(NAME) OVER w
+               AND PAR_OSM_ID IS NOT DISTINCT FROM lag(PAR_OSM_ID) OVER w THEN 0 ELSE 1 END AS starts
+  FROM v
+  WINDOW w AS (PARTITION BY OSM_ID ORDER BY VALID_FROM NULLS FIRST, VALID_TO NULLS FIRST, NAME NULLS FIRST,
+               PAR_OSM_ID NULLS FIRST, LEVEL NULLS FIRST)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY OSM_ID ORDER BY seq) AS run FROM o)
+SELECT OSM_ID, first(PAR_OSM_ID ORDER BY seq) AS PAR_OSM_ID, first(NAME ORDER BY seq) AS NAME,
+       last(LEVEL ORDER BY seq) AS LEVEL, first(VALID_FROM ORDER BY seq) AS VALID_FROM,
+       last(VALID_TO ORDER BY seq) AS VALID_TO
+FROM r GROUP BY OSM_ID, run"""
+
+
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The history with back-to-back versions of equal tracked values collapsed."""
     return timeline.compact(inputs.history(spark, folder))

@@ -101,6 +101,50 @@ merged AS (
   UNION ALL
   SELECT OSM_ID, PAR_OSM_ID, NAME, LEVEL, VALID_FROM, VALID_TO FROM closed_v)"""
 
+def snapshot_sql(name: str, day: str, earliest: bool = False) -> str:
+    """A CTE named ``name``: the snapshot of ``day`` from its latest (or earliest) files."""
+    order = "delivered_at ASC, delivery_id ASC" if earliest else "delivered_at DESC, delivery_id DESC"
+    return f"""
+{name} AS (
+  SELECT nullif(e.osm_id, '') AS OSM_ID,
+         coalesce(nullif(e.admin_l10d, ''), nullif(e.admin_l9d, ''), nullif(e.admin_l8d, ''),
+                  nullif(e.admin_l6d, ''), nullif(e.admin_l5d, ''), nullif(e.admin_l4d, ''),
+                  nullif(e.admin_l3d, ''), nullif(e.admin_l2d, '')) AS PAR_OSM_ID,
+         nullif(e.name, '') AS NAME, f.file_level AS LEVEL
+  FROM boundary_extract AS e JOIN (
+    SELECT delivery_id, file_level FROM (
+      SELECT *, row_number() OVER (PARTITION BY extract_date, file_level ORDER BY {order}) AS rn
+      FROM extract_files WHERE extract_date = DATE '{day}') AS r
+    WHERE rn = 1 AND file_level IN (2, 3, 4, 5, 6, 8, 9)) AS f ON e.delivery_id = f.delivery_id)"""
+
+
+def merge_step_sql(step: str, snapshot: str, history: str, day: str, day_before: str) -> str:
+    """CTEs ``{step}_paired`` and ``{step}_merged``: ``snapshot`` merged into ``history`` on ``day``."""
+    return f"""
+{step}_open AS (SELECT * FROM {history} WHERE VALID_TO = DATE '9999-12-31'),
+{step}_paired AS (
+  SELECT coalesce(s.OSM_ID, o.OSM_ID) AS OSM_ID,
+         s.NAME AS new_name, s.PAR_OSM_ID AS new_par, s.LEVEL AS new_level,
+         o.NAME AS old_name, o.PAR_OSM_ID AS old_par, o.LEVEL AS old_level, o.VALID_FROM AS old_from,
+         o.VALID_TO AS old_to,
+         CASE WHEN o.VALID_TO IS NULL THEN 'insert' WHEN s.LEVEL IS NULL THEN 'delete'
+              WHEN s.NAME IS NOT DISTINCT FROM o.NAME AND s.PAR_OSM_ID IS NOT DISTINCT FROM o.PAR_OSM_ID
+              THEN 'unchanged' ELSE 'update' END AS change_type
+  FROM {snapshot} AS s FULL JOIN {step}_open AS o ON s.OSM_ID = o.OSM_ID),
+{step}_merged AS (
+  SELECT OSM_ID, new_par AS PAR_OSM_ID, new_name AS NAME, new_level AS LEVEL,
+         DATE '{day}' AS VALID_FROM, DATE '9999-12-31' AS VALID_TO
+  FROM {step}_paired WHERE change_type IN ('insert', 'update')
+  UNION ALL SELECT OSM_ID, old_par, old_name, old_level, old_from, DATE '{day}'
+  FROM {step}_paired WHERE change_type = 'delete'
+  UNION ALL SELECT OSM_ID, old_par, old_name, old_level, old_from, old_to
+  FROM {step}_paired WHERE change_type = 'unchanged'
+  UNION ALL SELECT OSM_ID, old_par, old_name, old_level, old_from, DATE '{day_before}'
+  FROM {step}_paired WHERE change_type = 'update' AND old_from <> DATE '{day}'
+  UNION ALL SELECT OSM_ID, PAR_OSM_ID, NAME, LEVEL, VALID_FROM, VALID_TO
+  FROM {history} WHERE VALID_TO IS DISTINCT FROM DATE '9999-12-31')"""
+
+
 # --- the snapshot --------------------------------------------------------------------------
 
 HIERARCHY_SNAPSHOT_SQL = (

@@ -16,6 +16,7 @@ CASES = [
     (hr.history_gaps, hr.HISTORY_GAPS_SQL),
     (hr.version_overlaps, hr.VERSION_OVERLAPS_SQL),
     (hr.history_preview, hr.HISTORY_PREVIEW_SQL),
+    (hr.history_compaction, hr.HISTORY_COMPACTION_SQL),
     (hr.level_drift, hr.LEVEL_DRIFT_SQL),
     (hr.rekey_candidates, hr.REKEY_CANDIDATES_SQL),
     (hr.snapshot_diff, hr.SNAPSHOT_DIFF_SQL),
