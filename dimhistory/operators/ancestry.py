@@ -146,7 +146,7 @@ def subtree_sizes(snapshot: DataFrame, chain_rows: DataFrame) -> DataFrame:
     subtree does not gather its subtree in one task.
     """
     children = (
-        snapshot.filter(F.col(model.PARENT) != F.col(model.KEY))
+        snapshot.filter(F.col(model.PARENT).isNotNull() & ~F.col(model.PARENT).eqNullSafe(F.col(model.KEY)))
         .groupBy(F.col(model.PARENT).alias("_unit"))
         .agg(F.count(F.lit(1)).alias("children"))
     )
@@ -219,8 +219,16 @@ def current_orphans(open_rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def changes_by_root(report: DataFrame, ancestry_rows: DataFrame) -> DataFrame:
-    """Keys per root and change class; a deleted key counts under its old parent's root."""
-    roots = ancestry_rows.select(F.col("OSM_ID").alias("_rk"), F.col("root_id"))
+    """Keys per root and change class; a deleted key counts under its old parent's root.
+
+    A key repeated in the snapshot belongs to the smallest of its roots, so each
+    row of the change report is counted once.
+    """
+    roots = (
+        ancestry_rows.filter(F.col("OSM_ID").isNotNull())
+        .groupBy(F.col("OSM_ID").alias("_rk"))
+        .agg(F.min("root_id").alias("root_id"))
+    )
     present = report.filter(F.col("change_type") != "delete")
     present = present.join(roots, present[model.KEY] == roots["_rk"], "left")
     deleted = report.filter(F.col("change_type") == "delete")

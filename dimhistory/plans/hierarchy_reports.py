@@ -21,15 +21,18 @@ from dimhistory.sources.history import open_versions
 
 _SNAPSHOT_CTES = "WITH" + ",".join([CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL])
 
-# Chains by recursion: follow the parent while it exists in the snapshot and is not already on
-# the chain; the longest walk of a unit is its chain, and how the last step stopped is its end.
+# Chains by recursion, one per snapshot row: follow the parent while it exists in the snapshot and
+# is not already on the chain; the longest walk of a row is its chain, and how the last step
+# stopped is its end.
 CHAIN_WALK_SQL = """
-walk(OSM_ID, cur, path, names) AS (
-  SELECT OSM_ID, PAR_OSM_ID, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]) FROM snapshot
+snapshot_rows AS (SELECT row_number() OVER () AS rid, * FROM snapshot),
+nodes AS (SELECT DISTINCT OSM_ID, PAR_OSM_ID, NAME FROM snapshot WHERE OSM_ID IS NOT NULL),
+walk(rid, OSM_ID, cur, path, names) AS (
+  SELECT rid, OSM_ID, PAR_OSM_ID, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]) FROM snapshot_rows
   UNION ALL
-  SELECT w.OSM_ID, p.PAR_OSM_ID, list_append(w.path, w.cur), list_append(w.names, p.NAME)
-  FROM walk AS w JOIN snapshot AS p ON p.OSM_ID = w.cur
-  WHERE w.cur <> w.OSM_ID AND NOT list_contains(w.path, w.cur)),
+  SELECT w.rid, w.OSM_ID, p.PAR_OSM_ID, list_append(w.path, w.cur), list_append(w.names, p.NAME)
+  FROM walk AS w JOIN nodes AS p ON p.OSM_ID = w.cur
+  WHERE w.cur IS DISTINCT FROM w.OSM_ID AND NOT list_contains(w.path, w.cur)),
 chain AS (
   SELECT s.OSM_ID, s.NAME AS own_name, s.LEVEL, w.path, w.names,
          CASE WHEN w.cur IS NULL THEN 'root'
@@ -37,9 +40,9 @@ chain AS (
               ELSE 'orphan' END AS "end",
          CASE WHEN len(w.path) > 0 THEN w.path[len(w.path)] ELSE s.OSM_ID END AS root_id,
          CASE WHEN len(w.path) > 0 THEN w.names[len(w.names)] ELSE s.NAME END AS root_name
-  FROM snapshot AS s
-  JOIN (SELECT *, row_number() OVER (PARTITION BY OSM_ID ORDER BY len(path) DESC) AS rn FROM walk) AS w
-    ON w.OSM_ID = s.OSM_ID AND w.rn = 1)"""
+  FROM snapshot_rows AS s
+  JOIN (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY len(path) DESC) AS rn FROM walk) AS w
+    ON w.rid = s.rid AND w.rn = 1)"""
 _CHAIN_CTES = "WITH RECURSIVE" + ",".join([CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL, CHAIN_WALK_SQL])
 
 UNIT_ANCESTRY_SQL = _CHAIN_CTES + """
@@ -53,7 +56,7 @@ SELECT OSM_ID,
 FROM chain"""
 
 SUBTREE_SIZES_SQL = _CHAIN_CTES + """,
-kids AS (SELECT PAR_OSM_ID AS k, count(*) AS n FROM snapshot WHERE PAR_OSM_ID <> OSM_ID GROUP BY 1),
+kids AS (SELECT PAR_OSM_ID AS k, count(*) AS n FROM snapshot WHERE PAR_OSM_ID IS DISTINCT FROM OSM_ID GROUP BY 1),
 below AS (SELECT a AS k, count(*) AS n FROM (SELECT unnest(path) AS a FROM chain) AS x GROUP BY 1)
 SELECT s.OSM_ID, s.LEVEL, coalesce(kids.n, 0) AS children, coalesce(below.n, 0) AS descendants
 FROM snapshot AS s LEFT JOIN kids ON kids.k = s.OSM_ID LEFT JOIN below ON below.k = s.OSM_ID"""
@@ -97,8 +100,8 @@ def changes_by_country(spark: SparkSession, folder: str) -> DataFrame:
 CHANGES_BY_COUNTRY_SQL = "WITH RECURSIVE" + ",".join(
     [CHOSEN_FILES_SQL, DICTIONARY_LINES_SQL, SNAPSHOT_SQL, CHAIN_WALK_SQL, HISTORY_SQL, PAIRED_SQL]
 ) + """
-SELECT CASE WHEN p.change_type = 'delete' THEN (SELECT c.root_id FROM chain AS c WHERE c.OSM_ID = p.old_par)
-            ELSE (SELECT c.root_id FROM chain AS c WHERE c.OSM_ID = p.OSM_ID) END AS root_id,
+SELECT CASE WHEN p.change_type = 'delete' THEN (SELECT min(c.root_id) FROM chain AS c WHERE c.OSM_ID = p.old_par)
+            ELSE (SELECT min(c.root_id) FROM chain AS c WHERE c.OSM_ID = p.OSM_ID) END AS root_id,
        p.change_type, count(*) AS keys
 FROM paired AS p GROUP BY 1, 2"""
 
