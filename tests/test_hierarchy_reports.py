@@ -22,8 +22,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_sql(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, folder, query, sql):
+    path = f"{data_root}/{folder}"
+    assert_same(query(spark, path), path, sql)
 
 
 def walk(snapshot):
