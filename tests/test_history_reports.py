@@ -100,3 +100,13 @@ def test_overlaps_match_brute_force_pairs_on_odd_rows(spark, data_root):
     folder = f"{data_root}/odd"
     assert_same(hr.version_overlaps(spark, folder), folder, hr.VERSION_OVERLAPS_SQL)
     assert_same(hr.history_gaps(spark, folder), folder, hr.HISTORY_GAPS_SQL)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_odd_rows(spark, data_root, query, sql):
+    folder = f"{data_root}/odd"
+    if query is hr.history_preview:
+        with pytest.raises(Exception, match="NULL key|repeats key"):
+            query(spark, folder).collect()
+    else:
+        assert_same(query(spark, folder), folder, sql)

@@ -31,3 +31,17 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     assert assert_same(query(spark, sf001), sf001, sql) > 0
+
+
+REFUSE_ON_ODD = {"scd2_merge", "scd2_initial_load", "history_text_format"}
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_odd_rows(spark, data_root, query, sql):
+    folder = f"{data_root}/odd"
+    if query.__name__ in REFUSE_ON_ODD:
+        # the odd snapshot has NULL and repeated keys: a merge must refuse it
+        with pytest.raises(Exception, match="NULL key|repeats key"):
+            query(spark, folder).collect()
+    else:
+        assert_same(query(spark, folder), folder, sql)

@@ -81,3 +81,9 @@ def test_numeric_collisions_take_whole_text_only(spark):
     ids = spark.createDataFrame([("7",), ("07",), ("-0",), ("0",), ("12",), ("12\n",), (" 12",), ("99999999999999999999",)], "osm_id string")
     got = {r.int_value: (list(r.spellings), r.units) for r in numeric_key_collisions(ids).collect()}
     assert got == {7: (["07", "7"], 2), 0: (["-0", "0"], 2)}
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_odd_rows(spark, data_root, query, sql):
+    folder = f"{data_root}/odd"
+    assert_same(query(spark, folder), folder, sql)
