@@ -241,3 +241,22 @@ def test_failed_verification_puts_the_old_history_back(spark, tmp_path, monkeypa
         refresh_csv(spark, work, D)
     assert rows(read_history_csv(spark, os.path.join(work, "history"))) == before
     assert sorted(os.listdir(work)) == ["extracts", "history"]
+
+
+def test_jdbc_refresh_first_load_then_merge_and_refusal(spark, tmp_path):
+    from dimhistory.plans.jobs import refresh_jdbc
+    from dimhistory.plans.storage_reports import embedded_connection
+    from dimhistory.sources.history_io import read_history_jdbc, write_history_jdbc
+
+    work = golden_work(tmp_path)
+    conn = embedded_connection()
+    first = rows(refresh_jdbc(spark, work, conn, D))  # no table yet: a first load
+    assert sum(first.values()) == 8 and all(r[4] == D and r[5] == OPEN for r in first)
+    assert rows(refresh_jdbc(spark, work, conn, D)) == first
+
+    stale = embedded_connection()
+    history = [("1", None, "Country", 2, d("2024-01-01"), d("2024-03-05"))]  # ends after the run date
+    write_history_jdbc(spark.createDataFrame(history, HISTORY_DDL), stale)
+    with pytest.raises(Exception, match="stored history"):
+        refresh_jdbc(spark, work, stale, D)
+    assert rows(read_history_jdbc(spark, stale)) == Counter(history)
