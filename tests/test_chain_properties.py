@@ -71,3 +71,54 @@ def histories(draw):
 def test_compaction_matches_a_direct_statement(spark, rows):
     df = spark.createDataFrame(rows, HISTORY_DDL)
     assert Counter(tuple(r) for r in timeline.compact(df).collect()) == python_compact(rows)
+
+
+@st.composite
+def overlapping_histories(draw):
+    rows = []
+    for k in range(draw(st.integers(1, 4))):
+        for _ in range(draw(st.integers(1, 7))):
+            start = dt.date(2020, 1, 1) + dt.timedelta(days=draw(st.integers(0, 40)))
+            end = start + dt.timedelta(days=draw(st.integers(0, 25)))
+            if draw(st.integers(0, 4)) == 0:
+                end = dt.date(9999, 12, 31)
+            rows.append((f"k{k}", draw(st.sampled_from(["p", None])), draw(st.sampled_from(["a", "b", None])), 6, start, end))
+    return rows
+
+
+def python_overlaps(rows):
+    def order(r):
+        return (r[4], r[5], (r[2] is not None, r[2] or ""), (r[1] is not None, r[1] or ""), r[3])
+
+    out = Counter()
+    versions = sorted(set(rows), key=lambda r: (r[0],) + order(r))
+    for i, a in enumerate(versions):
+        for b in versions[i + 1:]:
+            if a[0] == b[0] and a[4] <= b[5] and b[4] <= a[5]:
+                days = (min(a[5], b[5]) - max(a[4], b[4])).days + 1
+                out[(a[0], a[4], a[5], b[4], b[5], days)] += 1
+    return out
+
+
+def python_gaps(rows):
+    out = set()
+    by_key = {}
+    for r in sorted(set(rows), key=lambda r: (r[0], r[4], r[5])):
+        by_key.setdefault(r[0], []).append(r)
+    for key, versions in by_key.items():
+        reach = None
+        for v in versions:
+            if reach is not None and (v[4] - reach).days > 1:
+                start = reach + dt.timedelta(days=1)
+                end = v[4] - dt.timedelta(days=1)
+                out.add((key, start, end, (end - start).days + 1))
+            reach = v[5] if reach is None else max(reach, v[5])
+    return Counter(out)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(overlapping_histories())
+def test_overlaps_and_gaps_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, HISTORY_DDL)
+    assert Counter(tuple(r) for r in timeline.overlaps(df).collect()) == python_overlaps(rows)
+    assert Counter(tuple(r) for r in timeline.gaps(df).collect()) == python_gaps(rows)
