@@ -260,3 +260,21 @@ def test_jdbc_refresh_first_load_then_merge_and_refusal(spark, tmp_path):
     with pytest.raises(Exception, match="stored history"):
         refresh_jdbc(spark, work, stale, D)
     assert rows(read_history_jdbc(spark, stale)) == Counter(history)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from dimhistory.sources.history_io import write_history_csv
+
+    # made-up names that break naive CSV handling
+    names = [
+        " padded ", "\ttabbed\t", "semi;colon", 'say "hi"', "two\nlines", "cr\r\nlf", "Заречье",
+        "x" * 5000, None, "\\back\\slash", "#not a comment", '"', ";", " ",
+    ]
+    history = [
+        (f"k{i}", None if i % 3 else "p", n, 6, d("2024-01-01"), OPEN if i % 2 else d("2024-02-01"))
+        for i, n in enumerate(names)
+    ]
+    df = spark.createDataFrame(history, HISTORY_DDL)
+    out = str(tmp_path / "history")
+    write_history_csv(df, out, files=3)
+    assert rows(read_history_csv(spark, out)) == Counter(history)
