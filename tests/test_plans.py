@@ -40,3 +40,13 @@ def test_snapshot_scan_is_pruned(spark, sf001):
 def test_no_pairs_without_a_key(spark, sf001, query):
     text = plan(query(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [history_reports.snapshot_diff, quality_reports.name_text_anomalies, quality_reports.level_counts_by_date],
+    ids=lambda q: q.__name__,
+)
+def test_multi_date_reports_read_only_counted_files(spark, sf001, query):
+    text = plan(query(spark, sf001))
+    assert "PushedFilters: [In(delivery_id" in text or "PushedFilters: [IsNotNull(delivery_id), In(delivery_id" in text
