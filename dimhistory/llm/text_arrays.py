@@ -42,10 +42,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 4 << 20):
+def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 4 << 20, breaks: np.ndarray = IS_SPACE):
     """Runs of rows whose texts hold about ``max_bytes`` bytes, as (first row, TextBlock).
 
-    A NULL counts as an empty text.  A longer single text forms a block of its own.
+    ``breaks`` marks the bytes between words.  A NULL counts as an empty text.  A longer single text forms a block of its own.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -59,16 +59,16 @@ def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 4 << 20):
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1
         last = min(max(last, first + 1), n)
-        yield first, TextBlock(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield first, TextBlock(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], breaks)
         first = last
 
 
 class TextBlock:
     """Texts side by side in one byte buffer; ``offsets`` has one entry more than there are texts."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE):
         self.data, self.offsets, self.n = data, offsets, len(offsets) - 1
-        space = IS_SPACE[data]
+        space = breaks[data]
         inside = ~space
         begins = inside.copy()
         begins[1:] &= space[:-1]
