@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.llm import forced_boundaries, jaccard_join, quadratic_quality, quality_rules, token_counts, token_files, toxicity
+from dimhistory.llm import (
+    forced_boundaries,
+    jaccard_join,
+    posting_lists,
+    quadratic_quality,
+    quality_rules,
+    secret_ledger,
+    source_mix,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from dimhistory.llm.storage import stored
 from dimhistory.session import scratch_path
 
 #: Id that ends each document in token files.
@@ -72,3 +84,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by hashed word n-grams."""
     documents = _table(spark, folder, "documents")
     return toxicity.score_toxicity(documents, toxicity.train(documents, _table(spark, folder, "labels")))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, from a ledger that scans each distinct text once."""
+    documents, ledger = _table(spark, folder, "documents").select("doc_id", "text"), scratch_path(spark, "secret-ledger")
+    secret_ledger.scan_versions(documents, ledger)
+    found = secret_ledger.findings(documents, ledger)
+    kinds = [r.kind for r in secret_ledger.BASE_RULES]
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("findings", lambda f: f["kind"].isin(kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(secret_ledger.spans(base), 256).alias("base_sha256"), secret_ledger.spans(F.col("findings")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = posting_lists.usable(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return posting_lists.nearest_neighbours(vectors, vectors.where("id % 100 = 0"))
+
+
+def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of the sources takes of every document, with its source's size and target."""
+    keyed = stored(source_mix.with_keys(_table(spark, folder, "documents").select("doc_id", "text", "source")).drop("text"), "mix-keys")
+    mixed = source_mix.copies(keyed, source_mix.mix_plan(keyed))
+    return mixed.select("doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * F.col("copies")).alias("taken"))

@@ -20,8 +20,10 @@ from dimhistory.llm.text_arrays import BASE, IS_SPACE, TextBlock, blocks, mix
 
 BITS = 22
 TRAINING_ROWS = 10_000
-EPOCHS = 4
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.5, 0.1
+EPOCHS = 6
+#: A toxic document moves the weights as far as this many others; they are the rarer kind.
+TOXIC_WEIGHT = 3.0
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 6.0, 0.1
 THRESHOLD = 0.7
 
 #: Words end at white space and at ASCII marks and digits.
@@ -75,6 +77,7 @@ def ftrl(ids: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> Wei
             at = np.append(ids[k], 1 << BITS)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[k]
+            error *= TOXIC_WEIGHT if labels[k] else 1.0
             grown = n[at] + error**2
             z[at] += error - (np.sqrt(grown) - np.sqrt(n[at])) / ALPHA * w
             n[at] = grown
