@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.llm.components import components
-from dimhistory.llm.storage import stored
+from dimhistory.llm.storage import discard, stored
 from dimhistory.llm.text_arrays import blocks, runs, word_runs
 
 SHINGLE_WORDS = 5
@@ -189,26 +189,22 @@ def link_components(documents: DataFrame) -> DataFrame:
 
     region = Window.partitionBy("region")
     entry = F.struct("doc", "n", "pos")
-    regions = (
-        profiles.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("leading").alias("pos", "region"))
+    regions = stored(
+        profiles.select(F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("leading").alias("pos", "region"))
         .withColumn("first", F.min(entry).over(region))
         .withColumn("last", F.max("doc").over(region))
-        .where("first.doc <> last")
-        .select("region", "doc", "n", "pos", "first")
+        .withColumn("smallest", F.min("n").over(region))
+        .where("first.doc <> last and 7 * (n - pos) >= 3 * (n + smallest)")
+        .select("region", "doc", "n", "pos", "first"),
+        "regions",
     )
-    regions = stored(regions, "regions")
+    members = stored(profiles.drop("leading"), "members")
+    discard(profiles)
     member = F.struct("n", "pos")
     may_link = lambda pivot: F.expr(_MAY_LINK.format(a="member", b=pivot))
     with_member = lambda df: df.withColumn("member", member)
 
-    reachable = (
-        with_member(regions)
-        .withColumn("smallest", F.min("n").over(region))
-        .where("7 * (n - pos) >= 3 * (n + smallest)")
-        .select(F.col("doc").alias("doc_id"))
-        .distinct()
-    )
-    texts = stored(documents.join(reachable, "doc_id", "left_semi"), "texts")
+    texts = stored(documents.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
     pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
     measured = _measured(pairs, texts)
@@ -253,10 +249,10 @@ def link_components(documents: DataFrame) -> DataFrame:
         .mapInArrow(_rest_pairs, "a long, b long").distinct()
     )
     links = links.unionByName(_links(_measured(rest, texts)))
-    copies = profiles.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
+    copies = members.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     joined = components(links.unionByName(copies))
     return (
-        profiles.select("doc_id", "n_shingles")
+        members.select("doc_id", "n_shingles")
         .join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dimhistory.session import scratch_path
+from dimhistory.session import FileSystem, scratch_path
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     The copy cuts the lineage and survives the loss of an executor.  A run uses a new folder.
+    The shuffle files behind the copy are then needed no more; Spark deletes them once the driver
+    has collected the plan that made them, which would otherwise happen late.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    out.stored_at = path
+    return out
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the copy that :func:`stored` made; nothing may read the table afterwards."""
+    FileSystem(table.sparkSession, table.stored_at).delete(table.stored_at)
