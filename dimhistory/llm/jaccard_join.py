@@ -12,7 +12,7 @@ the join uses after a first division of the corpus:
    measured.  A group of thousands of near copies links to its pivot with one pair per copy.  Each
    document belongs to the cell of its nearest pivot.
 3. *Recursion.*  Regions that still hold several components are joined again around new pivots,
-   for as long as that links something.
+   for as long as that links many more documents.
 4. *Rest.*  Members of different components left in a region are compared unless the triangle
    inequality (their distances to a common pivot differ by over a quarter) or the number of
    shingles that can still agree rules them out.
@@ -37,6 +37,7 @@ SHINGLE_WORDS = 5
 SKETCH_BITS = 21
 SKETCH_PARTS = 32
 MAX_LEVEL = 15
+CELL_DOCUMENTS = 256
 
 # A pair can only link where it may still share 3/7 of the summed sizes: J >= 3/4 means that
 # the shared shingles are at least 3/7 of both sets' sizes added.
@@ -116,25 +117,44 @@ def _profiles(levels):
     return run
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared and united shingles of the two texts of each row."""
-    for batch in batches:
-        shared, united = [], []
-        left = [np.unique(s) for _, sets in _shingles(batch.column("text_a")) for s in sets]
-        for k, other in enumerate(s for _, sets in _shingles(batch.column("text_b")) for s in sets):
-            other = np.unique(other)
-            both = len(np.intersect1d(left[k], other, assume_unique=True))
-            shared.append(both)
-            united.append(len(left[k]) + len(other) - both)
-        yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b"), "shared": pa.array(shared, pa.int64()), "united": pa.array(united, pa.int64())})
+def _similarities(key, pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """Shared and united shingles of each pair of a cell."""
+    own = {}
+    for first, sets in _shingles(texts["text"]):
+        for k, hashes in enumerate(sets):
+            own[texts["doc_id"][first + k].as_py()] = np.unique(hashes)
+    a, b = pairs["a"].to_pylist(), pairs["b"].to_pylist()
+    shared = [len(np.intersect1d(own[x], own[y], assume_unique=True)) for x, y in zip(a, b)]
+    united = [len(own[x]) + len(own[y]) - n for x, y, n in zip(a, b, shared)]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "shared": pa.array(shared, pa.int64()), "united": pa.array(united, pa.int64())})
 
 
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs with their exact shingle counts."""
-    sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+    """The pairs with their exact shingle counts.
+
+    Documents that pairs connect are dealt to cells of bounded size, a large group to one cell for every
+    two of its blocks, so that a text travels once to each cell and not once for each of its pairs.
+    """
+    pairs = stored(pairs, "pairs")
+    groups = components(pairs)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CELL_DOCUMENTS).alias("blocks"))
+    bundles = 1 + groups.count() // CELL_DOCUMENTS
+    placed = stored(
+        groups.join(sizes, "component").select(
+            F.col("node").alias("doc_id"),
+            F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component")).alias("cell"),
+            F.pmod(F.xxhash64("node"), "blocks").alias("block"),
+        ),
+        "cells",
+    )
+    end = lambda side: placed.select(F.col("doc_id").alias(side), F.col("cell").alias(f"cell_{side}"), F.col("block").alias(f"block_{side}"))
+    dealt = stored(
+        pairs.join(end("a"), "a").join(end("b"), "b").select("a", "b", F.col("cell_a").alias("cell"), F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high")),
+        "dealt-pairs",
     )
-    return stored(sides.select("a", "b", "text_a", "text_b").mapInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
+    key = ["cell", "low", "high"]
+    needed = dealt.select(*key, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
+    return stored(dealt.groupBy(*key).cogroup(needed.groupBy(*key)).applyInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
 
 
 def _links(measured: DataFrame) -> DataFrame:
@@ -230,7 +250,7 @@ def link_components(documents: DataFrame) -> DataFrame:
         sizes = open_regions.groupBy("region", "component").count().groupBy("region").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("own"))
         left, rows = sizes.agg(F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("own")) / 2), F.lit(0)), F.coalesce(F.sum("m"), F.lit(0))).first()
         found = links.count()
-        if left <= 4 * rows or found == n_links:
+        if left <= 4 * rows or found <= 1.05 * n_links:
             break
         n_links = found
         # the next pivot of a region is the first member outside its lowest component
@@ -247,6 +267,7 @@ def link_components(documents: DataFrame) -> DataFrame:
     rest = (
         open_regions.drop("lowest", "highest").repartition("region").sortWithinPartitions("region")
         .mapInArrow(_rest_pairs, "a long, b long").distinct()
+        .join(measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     links = links.unionByName(_links(_measured(rest, texts)))
     copies = members.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
