@@ -153,8 +153,9 @@ def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "dealt-pairs",
     )
     key = ["cell", "low", "high"]
-    needed = dealt.select(*key, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
-    return stored(dealt.groupBy(*key).cogroup(needed.groupBy(*key)).applyInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
+    text_key = [f"text_{k}" for k in key]
+    needed = dealt.select(*[F.col(k).alias(t) for k, t in zip(key, text_key)], F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
+    return stored(dealt.groupBy(*key).cogroup(needed.groupBy(*text_key)).applyInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
 
 
 def _links(measured: DataFrame) -> DataFrame:
