@@ -129,13 +129,37 @@ def _similarities(key, pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "shared": pa.array(shared, pa.int64()), "united": pa.array(united, pa.int64())})
 
 
-def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs with their exact shingle counts.
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles of each text counted by hash, in a power of two of bins that hold two to four on average."""
+    for batch in batches:
+        ids, bins = batch.column("doc_id"), []
+        for _, sets in _shingles(batch.column("text")):
+            for hashes in map(np.unique, sets):
+                bits = max(0, (len(hashes) - 1).bit_length() - 2)
+                bins.append(np.bincount((hashes >> np.uint64(32)).astype(np.int64) & ((1 << bits) - 1), minlength=1 << bits).clip(max=255).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_pydict({"doc_id": ids, "bins": pa.array(bins, pa.binary())})
+
+
+def _may_agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose bins show that they share too few shingles; bins can only overstate what is shared."""
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch.column("bins_a").to_pylist(), batch.column("bins_b").to_pylist()):
+            a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
+            few = min(len(a), len(b))
+            a, b = a.reshape(-1, few).sum(0), b.reshape(-1, few).sum(0)
+            kept.append(7 * np.minimum(a, b).sum() >= 3 * (a.sum() + b.sum()))
+        yield batch.filter(pa.array(kept, pa.bool_())).select(["a", "b"])
+
+
+def _measured(pairs: DataFrame, texts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Exact shingle counts of the pairs that can link by their signatures.
 
     Documents that pairs connect are dealt to cells of bounded size, a large group to one cell for every
     two of its blocks, so that a text travels once to each cell and not once for each of its pairs.
     """
-    pairs = stored(pairs, "pairs")
+    bins = lambda side: signatures.select(F.col("doc_id").alias(side), F.col("bins").alias(f"bins_{side}"))
+    pairs = stored(pairs.join(bins("a"), "a").join(bins("b"), "b").mapInArrow(_may_agree, "a long, b long"), "pairs")
     groups = components(pairs)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CELL_DOCUMENTS).alias("blocks"))
     bundles = 1 + groups.count() // CELL_DOCUMENTS
@@ -226,9 +250,10 @@ def link_components(documents: DataFrame) -> DataFrame:
     with_member = lambda df: df.withColumn("member", member)
 
     texts = stored(documents.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    signatures = stored(texts.mapInArrow(_signatures, "doc_id long, bins binary"), "signatures")
 
     pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
-    measured = _measured(pairs, texts)
+    measured = _measured(pairs, texts, signatures)
     links, n_links = _links(measured), 0
     while True:
         joined = components(links)
@@ -262,7 +287,7 @@ def link_components(documents: DataFrame) -> DataFrame:
             .select(F.col("next.doc").alias("a"), F.col("doc").alias("b")).distinct()
             .join(measured, ["a", "b"], "left_anti")
         )
-        measured = measured.unionByName(_measured(pairs, texts))
+        measured = measured.unionByName(_measured(pairs, texts, signatures))
         links = _links(measured)
 
     rest = (
@@ -270,7 +295,7 @@ def link_components(documents: DataFrame) -> DataFrame:
         .mapInArrow(_rest_pairs, "a long, b long").distinct()
         .join(measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(_links(_measured(rest, texts)))
+    links = links.unionByName(_links(_measured(rest, texts, signatures)))
     copies = members.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     joined = components(links.unionByName(copies))
     return (
