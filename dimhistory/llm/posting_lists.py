@@ -27,7 +27,7 @@ ROUNDS = 8
 GRAPH_NEIGHBOURS = 24
 BOUNDARY_RATIO = 1.05
 MOST_LISTS = 4
-QUERY_RATIO = 1.25
+QUERY_RATIO = 1.6
 QUERY_LISTS = 128
 PIECE_ROWS = 2_000
 NEAREST = 10

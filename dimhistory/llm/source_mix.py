@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from dimhistory.llm.storage import stored
 from dimhistory.llm.text_arrays import blocks
@@ -27,7 +28,7 @@ SLICES = 4096
 SEED = 20_011
 
 
-@F.pandas_udf("struct<size:long,quality:double>")
+@F.pandas_udf(StructType([StructField("size", LongType()), StructField("quality", DoubleType())]))
 def _measure(texts: pd.Series) -> pd.DataFrame:
     """Words of each text, and a quality between 0.1 and 1: lower, the more symbols it has per word."""
     sizes, quality = [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -106,4 +107,5 @@ def copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     joined = keyed.join(plan, keyed["source"].eqNullSafe(plan["mix_source"]), "left")
     part = _in_part(F.floor((1 - F.exp(-F.col("mix_key"))) * SLICES), F.col("slice"), F.col("mix_key"), F.col("cut"))
     part = part | F.coalesce(F.col("doc_id") == F.col("filler"), F.lit(False))
+    part = part & (F.col("mix_size") > 0)
     return joined.withColumn("copies", F.col("epochs") + part.cast("int")).drop("mix_source", "slice", "cut", "epochs", "filler")
