@@ -7,7 +7,7 @@ deepest chain (three or four for a dictionary of eight levels).  Each round's
 result is checkpointed into the session's checkpoint folder, which cuts the
 lineage and makes the loop's "anything left?" test a cheap read.  An ancestor
 shared by a large share of the rows (a country) is looked up through
-:func:`skew_safe_join`.
+:func:`lookup_join`.
 
 A chain stops at a root (NULL parent), at an orphan (a parent id that is no
 key of the snapshot), or at a cycle (a parent already on the chain, the unit
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory import model
-from dimhistory.operators.joins import hot_key_rows, skew_safe_join
+from dimhistory.operators.joins import lookup_join
 from dimhistory.session import checkpoint
 
 ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
@@ -38,7 +38,7 @@ def chains(snapshot: DataFrame) -> DataFrame:
     already on the unit's chain (a cycle), so chain lengths double per round
     and a chain of depth d needs about log2(d) + 1 rounds.  Each round's state
     is checkpointed; the ancestor a third of the chains point to (a country)
-    goes through the broadcast path of :func:`skew_safe_join`.
+    goes through the broadcast path of :func:`lookup_join`.
     """
     state = snapshot.select(
         F.col(model.KEY).alias("OSM_ID"),
@@ -50,7 +50,6 @@ def chains(snapshot: DataFrame) -> DataFrame:
         F.when(F.col(model.PARENT).isNull(), F.lit(ROOT)).alias("_end"),
     )
     state = checkpoint(state)
-    hot_rows = hot_key_rows(snapshot)
     remaining = state.filter(F.col("_end").isNull()).count()
     while remaining:
         lookup = (
@@ -72,11 +71,7 @@ def chains(snapshot: DataFrame) -> DataFrame:
         )
         cycled = active.filter(on_chain).withColumn("_end", F.lit(CYCLE))
         probe = active.filter(~on_chain)
-        if remaining < hot_rows:
-            # fewer open chains than rows that make a key hot: no key can be hot
-            looked = probe.join(lookup, F.col("_cur") == F.col("_xid"), "left")
-        else:
-            looked = skew_safe_join(probe, lookup, "_cur", "_xid", "left", threshold=hot_rows)
+        looked = lookup_join(probe, lookup, "_cur", "_xid", "left")
         found = F.col("_xid").isNotNull()
         # computed before the projection below: that projection defines a new
         # _path, and a lambda in the same select list would see the new one
@@ -182,7 +177,7 @@ def orphans(snapshot: DataFrame) -> DataFrame:
     """Rows whose parent is set but is no key of the snapshot."""
     keys = snapshot.select(F.col(model.KEY).alias("_k")).filter(F.col("_k").isNotNull())
     with_parent = snapshot.filter(F.col(model.PARENT).isNotNull())
-    return skew_safe_join(with_parent, keys, model.PARENT, "_k", "left_anti").select(
+    return lookup_join(with_parent, keys, model.PARENT, "_k", "left_anti").select(
         model.KEY, model.PARENT, model.LEVEL
     )
 
@@ -195,7 +190,7 @@ def self_parents(snapshot: DataFrame) -> DataFrame:
 def parent_level_violations(snapshot: DataFrame) -> DataFrame:
     """Rows whose parent exists and does not sit at a smaller level number."""
     parents = snapshot.select(F.col(model.KEY).alias("_pk"), F.col(model.LEVEL).alias("parent_level"))
-    joined = skew_safe_join(snapshot.filter(F.col(model.PARENT).isNotNull()), parents, model.PARENT, "_pk", "inner")
+    joined = lookup_join(snapshot.filter(F.col(model.PARENT).isNotNull()), parents, model.PARENT, "_pk", "inner")
     return joined.filter(F.col("parent_level") >= F.col(model.LEVEL)).select(
         model.KEY, model.LEVEL, model.PARENT, "parent_level"
     )
@@ -205,14 +200,14 @@ def current_orphans(open_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Open versions pointing to a parent with no open version; tells if that parent was ever closed."""
     open_keys = open_rows.select(F.col(model.KEY).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     with_parent = open_rows.filter(F.col(model.PARENT).isNotNull())
-    lost = skew_safe_join(with_parent, open_keys, model.PARENT, "_k", "left_anti")
+    lost = lookup_join(with_parent, open_keys, model.PARENT, "_k", "left_anti")
     closed_keys = (
         history.filter(~F.col(model.VALID_TO).eqNullSafe(F.lit(model.OPEN_END)))
         .select(F.col(model.KEY).alias("_ck"))
         .filter(F.col("_ck").isNotNull())
         .distinct()
     )
-    flagged = skew_safe_join(lost, closed_keys, model.PARENT, "_ck", "left")
+    flagged = lookup_join(lost, closed_keys, model.PARENT, "_ck", "left")
     return flagged.select(
         model.KEY, model.PARENT, model.LEVEL, F.col("_ck").isNotNull().alias("parent_closed")
     )
@@ -232,6 +227,6 @@ def changes_by_root(report: DataFrame, ancestry_rows: DataFrame) -> DataFrame:
     present = report.filter(F.col("change_type") != "delete")
     present = present.join(roots, present[model.KEY] == roots["_rk"], "left")
     deleted = report.filter(F.col("change_type") == "delete")
-    deleted = skew_safe_join(deleted, roots, "old_par_osm_id", "_rk", "left")
+    deleted = lookup_join(deleted, roots, "old_par_osm_id", "_rk", "left")
     both = present.select("root_id", "change_type").unionByName(deleted.select("root_id", "change_type"))
     return both.groupBy("root_id", "change_type").agg(F.count(F.lit(1)).alias("keys"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from dimhistory import model
 from dimhistory.functions import blank_as_null, same
 from dimhistory.operators import scd2
-from dimhistory.operators.joins import broadcast_if_small
 from dimhistory.sources.deliveries import Deliveries, rank_deliveries
 
 
@@ -36,7 +35,6 @@ def consecutive_snapshot_diff(snapshots: DataFrame, dates: DataFrame) -> DataFra
     steps = dates.select("extract_date").distinct().select(
         F.col("extract_date").alias("from_date"), F.lead("extract_date").over(w).alias("to_date")
     ).filter(F.col("to_date").isNotNull())
-    steps = broadcast_if_small(steps)
     old = snapshots.join(steps, snapshots["extract_date"] == steps["from_date"]).select(
         "from_date", "to_date", F.col(model.KEY).alias("_ok"),
         *[F.col(c).alias(f"old_{c}") for c in (model.NAME, model.PARENT, model.LEVEL)],
@@ -84,7 +82,6 @@ def redelivery_diff(deliveries: Deliveries) -> DataFrame:
     pairs = ranked.filter(F.col("delivery_rank") > 1).select(
         "extract_date", "file_level", F.col("delivery_id").alias("old_delivery_id")
     ).join(chosen, ["extract_date", "file_level"])
-    pairs = broadcast_if_small(pairs)
     lines = deliveries.lines.select(
         "delivery_id", *[blank_as_null(c).alias(c) for c in _LINE_COLUMNS]
     ).filter(F.col(model.KEY).isNotNull()).distinct()
@@ -112,7 +109,7 @@ def redelivery_diff(deliveries: Deliveries) -> DataFrame:
         F.bool_or(~(F.col("_in_old") & F.col("_in_new"))).alias("_differs"),
     ).filter(F.col("_differs"))
     info = pairs.select("extract_date", "file_level", F.col("old_delivery_id").alias("_od"), "new_delivery_id")
-    out = per_key.join(broadcast_if_small(info), per_key["old_delivery_id"] == info["_od"])
+    out = per_key.join(info, per_key["old_delivery_id"] == info["_od"])
     return out.select(
         "extract_date",
         "file_level",

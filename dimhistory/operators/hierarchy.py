@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.functions import blank_as_null, day, nearest_parent, nearest_parent_level
-from dimhistory.operators.joins import broadcast_if_small
 from dimhistory.sources.deliveries import Deliveries, chosen_files, files_for_date, lines_in_files, lines_of
 
 
@@ -80,7 +79,7 @@ def build_snapshots(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> DataF
     is broadcast to the lines; no line is shuffled.
     """
     chosen = chosen_files(deliveries.files, levels).select("delivery_id", "extract_date", "file_level")
-    tagged = lines_in_files(deliveries.lines, chosen).join(broadcast_if_small(chosen), "delivery_id")
+    tagged = lines_in_files(deliveries.lines, chosen).join(chosen, "delivery_id")
     return tagged.select(
         F.col("extract_date"),
         blank_as_null(model.KEY).alias(model.KEY),

@@ -1,79 +1,15 @@
-"""Joins that stay balanced when one key carries a large share of the rows.
-
-A lookup join (every key at most once on the right) is the common shape here:
-children looking up their parent, deleted keys looking up their country.  A
-single parent may have a third of all rows as children, which would put a
-third of the join into one task.  :func:`skew_safe_join` finds such hot keys
-with a map-side-combined count, joins their rows against a broadcast of just
-the matching right rows (at most one per hot key, so the broadcast is bounded
-by the number of hot keys), and joins the rest with an ordinary shuffle join.
-"""
+"""The lookup join: every key at most once on the right."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the probing side gets the broadcast path.
-HOT_KEY_ROWS_CONF = "dimhistory.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are broadcast; any further keys use the shuffle
-# join, which adaptive execution can still split.
-MAX_HOT_KEYS = 10_000
-# Catalog-sized tables (one row per delivered file or per day) are broadcast
-# only below this many rows.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def hot_key_rows(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_HOT_KEY_ROWS
-
 
-def hot_keys(df: DataFrame, key: str, threshold: int, limit: int = MAX_HOT_KEYS) -> list:
-    """Keys of ``df`` with at least ``threshold`` rows, the heaviest first, at most ``limit``."""
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= threshold)
-        .orderBy(F.col("_rows").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r[0] for r in rows]
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
+    """``left`` joined to ``right`` on ``left_key = right_key``.
 
-
-def skew_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "inner",
-    threshold: int | None = None,
-) -> DataFrame:
-    """``left`` joined to ``right`` on ``left_key = right_key``; ``right`` has each key once.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  Column names
-    of the two sides must not collide.  The result equals the plain join row
-    for row; only the physical strategy differs for hot keys.
+    A key may carry a third of the left rows, as a country does for its units: a plain join is
+    what adaptive execution can split at run time, and what it broadcasts when a side is small.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    threshold = hot_key_rows(left) if threshold is None else threshold
-    hot = hot_keys(left, left_key, threshold)
-    cond = F.col(left_key) == F.col(right_key)
-    if not hot:
-        return left.join(right, cond, how)
-    left_is_hot = F.col(left_key).isin(hot)
-    right_is_hot = F.col(right_key).isin(hot)
-    hot_part = left.filter(left_is_hot).join(F.broadcast(right.filter(right_is_hot)), cond, how)
-    cold_part = left.filter(F.col(left_key).isNull() | ~left_is_hot).join(
-        right.filter(F.col(right_key).isNull() | ~right_is_hot), cond, how
-    )
-    return hot_part.unionByName(cold_part)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return left.join(right, F.col(left_key) == F.col(right_key), how)

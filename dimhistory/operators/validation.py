@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.functions import blank_as_null, day, is_open, parse_stored_date, parse_stored_end
-from dimhistory.operators.joins import broadcast_if_small, skew_safe_join
+from dimhistory.operators.joins import lookup_join
 from dimhistory.sources.deliveries import Deliveries, chosen_files, lines_in_files, rank_deliveries
 
 
@@ -68,7 +68,7 @@ def history_findings(text: DataFrame, run_date, source: str) -> DataFrame:
         .filter(F.col("_open_rows") >= 2)
         .select(F.col("_key").alias("_twice_key"))
     )
-    open_twice = skew_safe_join(open_keyed, twice, "_key", "_twice_key", "left_semi").select(
+    open_twice = lookup_join(open_keyed, twice, "_key", "_twice_key", "left_semi").select(
         *cols, F.lit("open_twice").alias("problem")
     )
     out = row_level.unionByName(open_twice)
@@ -240,7 +240,7 @@ def extract_findings(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> Data
     per_key = deliveries.lines.groupBy("delivery_id", key.alias("osm_id")).agg(
         F.count(F.lit(1)).alias("lines")
     )
-    per_key = per_key.join(broadcast_if_small(files), "delivery_id")
+    per_key = per_key.join(files, "delivery_id")
     blank = per_key.filter(F.col("osm_id").isNull()).select(
         "extract_date", "delivery_id", F.lit("blank_key").alias("problem"), "osm_id", "lines"
     )
@@ -249,7 +249,7 @@ def extract_findings(deliveries: Deliveries, levels=model.LOADED_LEVELS) -> Data
     )
     chosen_ids = chosen_files(deliveries.files, levels).select("delivery_id")
     in_snapshot = per_key.filter(F.col("osm_id").isNotNull()).join(
-        broadcast_if_small(chosen_ids), "delivery_id", "left_semi"
+        chosen_ids, "delivery_id", "left_semi"
     )
     cross = (
         in_snapshot.groupBy("extract_date", "osm_id")

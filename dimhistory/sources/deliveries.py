@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dimhistory import model
 from dimhistory.functions import blank_as_null
-from dimhistory.operators.joins import broadcast_if_small
 
 FILE_COLUMNS = ("delivery_id", "extract_date", "file_level", "file_name", "delivered_at", "header")
 LINE_COLUMNS = ("delivery_id", model.KEY, model.NAME) + model.ANCESTOR_COLUMNS
@@ -165,7 +164,7 @@ def lines_with_files(deliveries: Deliveries, files: DataFrame | None = None) ->
     """
     files = deliveries.files if files is None else files
     catalog = files.select("delivery_id", "extract_date", "file_level", "file_name", "delivered_at")
-    return deliveries.lines.join(broadcast_if_small(catalog), "delivery_id")
+    return deliveries.lines.join(catalog, "delivery_id")
 
 
 def clean_text(df: DataFrame, columns) -> DataFrame:

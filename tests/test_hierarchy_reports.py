@@ -102,17 +102,28 @@ def test_changes_by_country(spark, sf001, brute):
     assert got == dict(want)
 
 
-def test_hot_parent_path_gives_the_same_rows(spark, sf001):
-    """Forcing every parent through the broadcast path must not change any result."""
-    plain = {r.OSM_ID: (tuple(r.path), r.end) for r in hr.unit_ancestry(spark, sf001).collect()}
-    spark.conf.set("dimhistory.hotKeyRows", "20")
+def test_join_on_a_hot_parent_is_split(spark):
+    """Half of all units share one parent: Spark must deal that parent's rows to several tasks."""
+    from dimhistory.operators.joins import lookup_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
     try:
-        hot = {r.OSM_ID: (tuple(r.path), r.end) for r in hr.unit_ancestry(spark, sf001).collect()}
-        orphans = Counter(tuple(r) for r in hr.orphan_units(spark, sf001).collect())
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        units = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS parent")
+        joined = lookup_join(units, spark.range(60_000).selectExpr("id AS key", "id * 2 AS twice"), "parent", "key", "left")
+        rows = joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("dimhistory.hotKeyRows")
-    assert hot == plain
-    assert orphans == Counter(duckdb_rows(sf001, hr.ORPHAN_UNITS_SQL))
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+    assert len(rows) == 60_000 and all(r.twice == 2 * r.parent for r in rows)
 
 
 def test_every_snapshot_row_gets_a_chain_on_odd_rows(spark, data_root):
