@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.llm.components import components
-from dimhistory.llm.storage import discard, stored
+from dimhistory.llm.storage import dealt, discard, stored
 from dimhistory.llm.text_arrays import blocks, runs, word_runs
 
 SHINGLE_WORDS = 5
@@ -249,7 +249,7 @@ def link_components(documents: DataFrame) -> DataFrame:
     may_link = lambda pivot: F.expr(_MAY_LINK.format(a="member", b=pivot))
     with_member = lambda df: df.withColumn("member", member)
 
-    texts = stored(documents.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    texts = dealt(documents.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "doc_id", "texts")
     signatures = stored(texts.mapInArrow(_signatures, "doc_id long, bins binary"), "signatures")
 
     pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from dimhistory.session import FileSystem, scratch_path
@@ -22,6 +24,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return out
 
 
+def dealt(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``df`` stored in buckets of ``key``, so that later joins on ``key`` move only their other side.
+
+    The catalog holds the table only until its plan is made; the files stay in the shared folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    name = "dealt_" + re.sub(r"\W", "_", path.rsplit("/", 1)[-1])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(name)
+    out = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sparkContext._jvm.System.gc()
+    out.stored_at = path
+    return out
+
+
 def discard(table: DataFrame) -> None:
     """Delete the copy that :func:`stored` made; nothing may read the table afterwards."""
     FileSystem(table.sparkSession, table.stored_at).delete(table.stored_at)
