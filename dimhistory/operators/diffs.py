@@ -82,7 +82,9 @@ def redelivery_diff(deliveries: Deliveries) -> DataFrame:
     pairs = ranked.filter(F.col("delivery_rank") > 1).select(
         "extract_date", "file_level", F.col("delivery_id").alias("old_delivery_id")
     ).join(chosen, ["extract_date", "file_level"])
-    lines = deliveries.lines.select(
+    # only files of a pair are read further; the catalog has one row for each of them
+    paired = pairs.select(F.explode(F.array("old_delivery_id", "new_delivery_id")).alias("delivery_id"))
+    lines = deliveries.lines.join(paired, "delivery_id", "left_semi").select(
         "delivery_id", *[blank_as_null(c).alias(c) for c in _LINE_COLUMNS]
     ).filter(F.col(model.KEY).isNotNull()).distinct()
     old = lines.join(pairs, lines["delivery_id"] == pairs["old_delivery_id"]).select(

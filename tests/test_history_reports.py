@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from dimhistory.operators import timeline
 from dimhistory.plans import history_reports as hr
 from dimhistory.plans import merge_reports as mr
 from tests.compare import assert_same
@@ -96,6 +97,27 @@ def test_legacy_repair_gives_a_valid_history(spark, data_root, folder):
             assert a.VALID_TO < b.VALID_FROM
 
 
+def test_legacy_repair_keeps_every_unit_with_a_readable_start(spark):
+    # made-up damage: swapped days, other notations, a missing end, no usable day
+    rows = [
+        ("swapped", "2023-05-01", "2023-04-01"),
+        ("slashes", "2023/11/05", "9999-12-31"),
+        ("dots", "15.01.2024", ""),
+        ("open first", "31-12-9999", "2024-01-02"),
+        ("no day", "soon", "2024-01-02"),
+    ]
+    text = spark.createDataFrame(
+        [(k, "p", "n", "4", a, b) for k, a, b in rows], "OSM_ID string, PAR_OSM_ID string, NAME string, LEVEL string, VALID_FROM string, VALID_TO string"
+    )
+    got = {r.OSM_ID: (str(r.VALID_FROM), str(r.VALID_TO)) for r in timeline.repair_legacy(text).collect()}
+    assert got == {
+        "swapped": ("2023-04-01", "2023-05-01"),
+        "slashes": ("2023-11-05", "9999-12-31"),
+        "dots": ("2024-01-15", "9999-12-31"),
+        "open first": ("2024-01-02", "9999-12-31"),
+    }
+
+
 def test_overlaps_match_brute_force_pairs_on_odd_rows(spark, data_root):
     folder = f"{data_root}/odd"
     assert_same(hr.version_overlaps(spark, folder), folder, hr.VERSION_OVERLAPS_SQL)
