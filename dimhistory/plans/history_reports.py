@@ -13,7 +13,7 @@ from dimhistory import model
 from dimhistory.operators import diffs, scd2, timeline
 from dimhistory.operators.hierarchy import build_snapshots
 from dimhistory.plans import inputs
-from dimhistory.plans.inputs import AS_OF_DAY, LEGACY_HISTORY_TABLE, REPORT_RUN_DATE
+from dimhistory.plans.inputs import AS_OF_DAY, LATER_DAY, LEGACY_HISTORY_TABLE, REPORT_RUN_DATE
 from dimhistory.plans.merge_reports import (
     CHOSEN_FILES_SQL,
     DICTIONARY_LINES_SQL,
@@ -35,6 +35,32 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.as_of(inputs.history(spark, folder), AS_OF_DAY)
 
 
+DICTIONARY_AS_OF_DIFF_SQL = "WITH" + HISTORY_SQL + """,
+valid AS (
+  SELECT day, history.*, row_number() OVER (
+           PARTITION BY day, OSM_ID ORDER BY VALID_FROM DESC, VALID_TO DESC, NAME DESC NULLS LAST,
+                        PAR_OSM_ID DESC NULLS LAST, LEVEL DESC NULLS LAST) AS place
+  FROM history, (VALUES (DATE '2023-06-30'), (DATE '2023-12-31')) AS days(day)
+  WHERE OSM_ID IS NOT NULL AND VALID_FROM <= day AND day <= VALID_TO),
+o AS (SELECT * FROM valid WHERE place = 1 AND day = DATE '2023-06-30'),
+n AS (SELECT * FROM valid WHERE place = 1 AND day = DATE '2023-12-31'),
+pairs AS (
+  SELECT coalesce(o.OSM_ID, n.OSM_ID) AS OSM_ID,
+         CASE WHEN o.OSM_ID IS NULL THEN 'added' WHEN n.OSM_ID IS NULL THEN 'removed'
+              WHEN o.NAME IS DISTINCT FROM n.NAME OR o.PAR_OSM_ID IS DISTINCT FROM n.PAR_OSM_ID
+                   OR o.LEVEL IS DISTINCT FROM n.LEVEL THEN 'changed'
+              WHEN o.VALID_FROM <> n.VALID_FROM THEN 'renewed' END AS diff,
+         o.NAME AS old_name, n.NAME AS new_name, o.PAR_OSM_ID AS old_par_osm_id, n.PAR_OSM_ID AS new_par_osm_id,
+         o.LEVEL AS old_level, n.LEVEL AS new_level, o.VALID_FROM AS old_valid_from, n.VALID_FROM AS new_valid_from
+  FROM o FULL JOIN n ON o.OSM_ID = n.OSM_ID)
+SELECT * FROM pairs WHERE diff IS NOT NULL"""
+
+
+def dictionary_as_of_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose version on one past day differs from the one half a year later."""
+    return timeline.as_of_diff(inputs.history(spark, folder), AS_OF_DAY, LATER_DAY)
+
+
 UNIT_TIMELINE_SQL = "WITH" + HISTORY_SQL + """
 SELECT OSM_ID, count(*) AS versions, min(VALID_FROM) AS first_from, max(VALID_TO) AS last_to,
        coalesce(bool_or(VALID_TO = DATE '9999-12-31'), false) AS is_open,

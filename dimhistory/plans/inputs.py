@@ -14,9 +14,10 @@ from dimhistory.operators.hierarchy import build_snapshot
 from dimhistory.sources.deliveries import Deliveries, read_delivery_tables
 from dimhistory.sources.history import open_versions, read_history_table, read_history_text_table
 
-# The daily run the reports describe, and the day the as-of report looks back to.
+# The daily run the reports describe, the day the as-of report looks back to, and one to compare it with.
 REPORT_RUN_DATE = "2024-03-01"
 AS_OF_DAY = "2023-06-30"
+LATER_DAY = "2023-12-31"
 
 HISTORY_TABLE = "boundary_history"
 LEGACY_HISTORY_TABLE = "boundary_history_legacy"

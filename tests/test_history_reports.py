@@ -12,6 +12,7 @@ from tests.compare import assert_same
 
 CASES = [
     (hr.history_as_of, hr.HISTORY_AS_OF_SQL),
+    (hr.dictionary_as_of_diff, hr.DICTIONARY_AS_OF_DIFF_SQL),
     (hr.unit_timeline, hr.UNIT_TIMELINE_SQL),
     (hr.history_activity_by_day, hr.HISTORY_ACTIVITY_BY_DAY_SQL),
     (hr.history_gaps, hr.HISTORY_GAPS_SQL),
