@@ -88,15 +88,22 @@ def commonness(documents: DataFrame) -> np.ndarray:
     return np.minimum(level, MAX_LEVEL).astype(np.uint8)
 
 
+def _parities(keys: np.ndarray) -> bytes:
+    """One bit for each of a power of two of bins, at least one bin a shingle: whether it holds an odd number of them."""
+    bins = 1 << max(6, (len(keys) - 1).bit_length())
+    odd = np.bincount((keys & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(levels):
-    """Set size and first shingles in the global order of each document; exact copies within a task name the first."""
+    """Set size, parities and first shingles in the global order of each document; exact copies within a task name the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, seen = levels.value.astype(np.uint64), {}
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for first, sets in _shingles(batch.column("text")):
-                sizes, copy_of, leading = [], [], []
+                sizes, copy_of, leading, parities = [], [], [], []
                 for k, hashes in enumerate(sets):
                     own = ids[first + k]
                     order = level[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] << np.uint64(59)
@@ -106,11 +113,13 @@ def _profiles(levels):
                     twin = seen.setdefault(digest, own) if n and own is not None else own
                     sizes.append(n)
                     copy_of.append(twin)
+                    parities.append(_parities(keys))
                     leading.append(keys[: n - (3 * n + 3) // 4 + 1].view(np.int64) if n and twin == own and own is not None else np.zeros(0, np.int64))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(ids[first : first + len(sets)], pa.int64()),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "copy_of": pa.array(copy_of, pa.int64()),
+                    "parities": pa.array(parities, pa.binary()),
                     "leading": pa.ListArray.from_arrays(np.cumsum([0, *map(len, leading)], dtype=np.int32), np.concatenate(leading)),
                 })
 
@@ -129,37 +138,32 @@ def _similarities(key, pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "shared": pa.array(shared, pa.int64()), "united": pa.array(united, pa.int64())})
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of each text counted by hash, in a power of two of bins that hold two to four on average."""
-    for batch in batches:
-        ids, bins = batch.column("doc_id"), []
-        for _, sets in _shingles(batch.column("text")):
-            for hashes in map(np.unique, sets):
-                bits = max(0, (len(hashes) - 1).bit_length() - 2)
-                bins.append(np.bincount((hashes >> np.uint64(32)).astype(np.int64) & ((1 << bits) - 1), minlength=1 << bits).clip(max=255).astype(np.uint8).tobytes())
-        yield pa.RecordBatch.from_pydict({"doc_id": ids, "bins": pa.array(bins, pa.binary())})
-
-
 def _may_agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose bins show that they share too few shingles; bins can only overstate what is shared."""
+    """Drop pairs whose parities show that their sets differ in too many shingles.
+
+    Bins of different parity hold at least one shingle that only one of the sets has, so their number never
+    overstates the difference, which is at most a seventh of the summed sizes where J >= 3/4.
+    """
     for batch in batches:
-        kept = []
-        for a, b in zip(batch.column("bins_a").to_pylist(), batch.column("bins_b").to_pylist()):
-            a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
-            few = min(len(a), len(b))
-            a, b = a.reshape(-1, few).sum(0), b.reshape(-1, few).sum(0)
-            kept.append(7 * np.minimum(a, b).sum() >= 3 * (a.sum() + b.sum()))
-        yield batch.filter(pa.array(kept, pa.bool_())).select(["a", "b"])
+        total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        differ = np.zeros(len(total), np.int64)
+        for k, (a, b) in enumerate(zip(batch.column("parities_a").to_pylist(), batch.column("parities_b").to_pylist())):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            if len(a) != len(b):  # the finer bins add up to the coarser ones
+                few = min(len(a), len(b))
+                a, b = (np.bitwise_xor.reduce(x.reshape(-1, few), axis=0) for x in (a, b))
+            differ[k] = np.bitwise_count(a ^ b).sum()
+        yield batch.filter(pa.array(7 * differ <= total)).select(["a", "b"])
 
 
-def _measured(pairs: DataFrame, texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Exact shingle counts of the pairs that can link by their signatures.
+def _measured(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Exact shingle counts of the pairs that can link by their parities.
 
     Documents that pairs connect are dealt to cells of bounded size, a large group to one cell for every
     two of its blocks, so that a text travels once to each cell and not once for each of its pairs.
     """
-    bins = lambda side: signatures.select(F.col("doc_id").alias(side), F.col("bins").alias(f"bins_{side}"))
-    pairs = stored(pairs.join(bins("a"), "a").join(bins("b"), "b").mapInArrow(_may_agree, "a long, b long"), "pairs")
+    bins = lambda side: members.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}"))
+    pairs = stored(pairs.join(bins("a"), "a").join(bins("b"), "b").mapInArrow(_may_agree, "a long, b long").distinct(), "pairs")
     groups = components(pairs)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CELL_DOCUMENTS).alias("blocks"))
     bundles = 1 + groups.count() // CELL_DOCUMENTS
@@ -230,7 +234,7 @@ def link_components(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     levels = spark.sparkContext.broadcast(commonness(documents))
-    profiles = stored(documents.mapInArrow(_profiles(levels), "doc_id long, n_shingles long, copy_of long, leading array<long>"), "profiles")
+    profiles = stored(documents.mapInArrow(_profiles(levels), "doc_id long, n_shingles long, copy_of long, parities binary, leading array<long>"), "profiles")
 
     region = Window.partitionBy("region")
     entry = F.struct("doc", "n", "pos")
@@ -239,8 +243,12 @@ def link_components(documents: DataFrame) -> DataFrame:
         .withColumn("first", F.min(entry).over(region))
         .withColumn("last", F.max("doc").over(region))
         .withColumn("smallest", F.min("n").over(region))
+        .withColumn("region", F.xxhash64(F.bit_xor(F.xxhash64("doc")).over(region), F.count("*").over(region)))
         .where("first.doc <> last and 7 * (n - pos) >= 3 * (n + smallest)")
-        .select("region", "doc", "n", "pos", "first"),
+        # shingles of the same documents make one region, in which each counts with its best position
+        .groupBy("region", "doc", F.col("first.doc").alias("first_doc"))
+        .agg(F.min("n").alias("n"), F.min("pos").alias("pos"), F.min("first.n").alias("first_n"), F.min("first.pos").alias("first_pos"))
+        .select("region", "doc", "n", "pos", F.struct(F.col("first_doc").alias("doc"), F.col("first_n").alias("n"), F.col("first_pos").alias("pos")).alias("first")),
         "regions",
     )
     members = stored(profiles.drop("leading"), "members")
@@ -249,11 +257,10 @@ def link_components(documents: DataFrame) -> DataFrame:
     may_link = lambda pivot: F.expr(_MAY_LINK.format(a="member", b=pivot))
     with_member = lambda df: df.withColumn("member", member)
 
-    texts = dealt(documents.join(regions.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "doc_id", "texts")
-    signatures = stored(texts.mapInArrow(_signatures, "doc_id long, bins binary"), "signatures")
+    texts = dealt(documents.where("doc_id is not null"), "doc_id", "texts")
 
     pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
-    measured = _measured(pairs, texts, signatures)
+    measured = _measured(pairs, texts, members)
     links, n_links = _links(measured), 0
     while True:
         joined = components(links)
@@ -287,7 +294,7 @@ def link_components(documents: DataFrame) -> DataFrame:
             .select(F.col("next.doc").alias("a"), F.col("doc").alias("b")).distinct()
             .join(measured, ["a", "b"], "left_anti")
         )
-        measured = measured.unionByName(_measured(pairs, texts, signatures))
+        measured = measured.unionByName(_measured(pairs, texts, members))
         links = _links(measured)
 
     rest = (
@@ -295,7 +302,7 @@ def link_components(documents: DataFrame) -> DataFrame:
         .mapInArrow(_rest_pairs, "a long, b long").distinct()
         .join(measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(_links(_measured(rest, texts, signatures)))
+    links = links.unionByName(_links(_measured(rest, texts, members)))
     copies = members.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     joined = components(links.unionByName(copies))
     return (

@@ -42,7 +42,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 4 << 20, breaks: np.ndarray = IS_SPACE):
+def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1_000_000, breaks: np.ndarray = IS_SPACE):
     """Runs of rows whose texts hold about ``max_bytes`` bytes, as (first row, TextBlock).
 
     ``breaks`` marks the bytes between words.  A NULL counts as an empty text.  A longer single text forms a block of its own.
