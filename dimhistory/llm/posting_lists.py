@@ -3,7 +3,7 @@
 Centroids fitted on a bounded sample divide the vectors into lists.  A vector near a boundary is
 kept in every list whose centroid is almost as near as its own.  Centroids are found by a greedy search over
 a graph of their neighbours, held in memory, and a query reads only the lists whose centroid is not
-much further away than the nearest one.  Lists are kept balanced by dealing long ones out over
+much further away than the nearest one, but always as many as hold enough vectors.  Lists are kept balanced by dealing long ones out over
 several pieces, all of which are read.  Distances of candidates are exact.
 """
 
@@ -25,6 +25,8 @@ SAMPLE_ROWS = 20_000
 LIST_SAMPLE = 64
 ROUNDS = 8
 GRAPH_NEIGHBOURS = 24
+#: Centroids per start of a search.
+ENTRY_SHARE = 8
 BOUNDARY_RATIO = 1.05
 MOST_LISTS = 4
 QUERY_RATIO = 1.6
@@ -52,10 +54,14 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class CentroidGraph(NamedTuple):
-    """Centroids and, for each, its nearest others; searches start at the one nearest to the mean."""
+    """Centroids with the spread of their lists and their links, by which each can be reached from every other.
+
+    Searches start at ``entries``, which lie far apart, so that separate groups of centroids have their own.
+    """
 
     centroids: np.ndarray
-    neighbours: np.ndarray
+    spread: np.ndarray
+    neighbours: list[np.ndarray]
     entries: np.ndarray
 
     def search(self, vector: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +87,43 @@ class CentroidGraph(NamedTuple):
         return np.array([c for _, c in found]), np.array([d for d, _ in found])
 
 
+def _parts(linked: np.ndarray) -> np.ndarray:
+    """The number of the connected part that each node of a symmetric matrix of links is in."""
+    part = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        if part[start] < 0:
+            number, reached = part.max() + 1, np.array([start])
+            while len(reached):
+                part[reached] = number
+                reached = np.flatnonzero(linked[reached].any(0) & (part < 0))
+    return part
+
+
+def _neighbours(far: np.ndarray) -> list[np.ndarray]:
+    """Links of each centroid with its nearest others, both ways, and the shortest links between parts that these leave."""
+    k = len(far)
+    linked = np.zeros((k, k), bool)
+    apart = far + np.diag(np.full(k, np.inf))
+    np.put_along_axis(linked, np.argsort(apart, axis=1)[:, : min(GRAPH_NEIGHBOURS, k - 1)], True, axis=1)
+    linked |= linked.T
+    while (part := _parts(linked)).any():
+        for number in range(part.max() + 1):
+            inside, outside = np.flatnonzero(part == number), np.flatnonzero(part != number)
+            a, b = divmod(far[np.ix_(inside, outside)].argmin(), len(outside))
+            linked[inside[a], outside[b]] = linked[outside[b], inside[a]] = True
+    return [np.flatnonzero(row) for row in linked]
+
+
+def _entries(far: np.ndarray) -> np.ndarray:
+    """Centroids of which each is the one furthest from those before it."""
+    chosen = [0]
+    nearest = far[0].copy()
+    while len(chosen) < max(min(len(far), 8), len(far) // ENTRY_SHARE) and nearest.max() > 0:
+        chosen.append(int(nearest.argmax()))
+        nearest = np.minimum(nearest, far[chosen[-1]])
+    return np.array(chosen)
+
+
 def fit_graph(sample: np.ndarray) -> CentroidGraph:
     """Centroids of a sample by k-means that moves idle centroids into the largest lists, and their graph.
 
@@ -101,12 +144,15 @@ def fit_graph(sample: np.ndarray) -> CentroidGraph:
         idle, crowded = np.flatnonzero(sizes * 8 < len(sample) / k), np.argsort(-sizes)
         for at, source in zip(idle, crowded):
             centres[at] = sample[order[starts[source] + draw.integers(sizes[source])]]
-    near = np.argsort(_squared(centres, centres), axis=1)[:, 1 : GRAPH_NEIGHBOURS + 1]
-    return CentroidGraph(centres, near, np.unique(np.linspace(0, k - 1, min(k, 8)).astype(int)))
+    far = _squared(sample, centres)
+    own = far.argmin(1)
+    spread = np.sqrt(np.bincount(own, weights=far.min(1), minlength=k) / np.maximum(1, np.bincount(own, minlength=k)))
+    far = _squared(centres, centres)
+    return CentroidGraph(centres, spread, _neighbours(far), _entries(far))
 
 
 def _assign(graph):
-    """The lists of each vector: its nearest centroid's, and those almost as near."""
+    """The lists of each vector: its nearest centroid's, marked as its own, and those almost as near."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids = graph.value.centroids
@@ -116,22 +162,40 @@ def _assign(graph):
                 far = np.sqrt(_squared(_matrix(rows.column("v"), rows.num_rows), centroids))
                 most = min(MOST_LISTS, far.shape[1])
                 near = np.argpartition(far, most - 1, axis=1)[:, :most]
-                taken = np.take_along_axis(far, near, 1) <= BOUNDARY_RATIO * far.min(1)[:, None]
-                row, at = np.nonzero(taken)
-                yield pa.RecordBatch.from_pydict({"list": pa.array(near[row, at], pa.int32()), "id": rows.column("id").take(pa.array(row)), "v": rows.column("v").take(pa.array(row))})
+                far = np.take_along_axis(far, near, 1)
+                row, at = np.nonzero(far <= BOUNDARY_RATIO * far.min(1)[:, None])
+                yield pa.RecordBatch.from_pydict({
+                    "list": pa.array(near[row, at], pa.int32()),
+                    "own": pa.array(at == far.argmin(1)[row]),
+                    "id": rows.column("id").take(pa.array(row)),
+                    "v": rows.column("v").take(pa.array(row)),
+                })
 
     return run
 
 
-def _select_lists(graph):
-    """The lists that each query reads, by the ratio of their centroids' distances to the nearest."""
+def _select_lists(graph, held: np.ndarray, nearest: int):
+    """The lists that each query reads.
+
+    The first ones are those that together hold ``nearest`` ids besides the query's; ``held`` has the ids of
+    each list that no other counts.  The others are not much further away than these, or than
+    the nearest list is wide, which matters for a query that sits on its centroid.
+    """
+
+    def lists_of(vector: np.ndarray) -> np.ndarray:
+        width = QUERY_LISTS
+        while True:
+            at, far = graph.value.search(vector, width)
+            last = np.searchsorted(np.cumsum(held[at]), nearest + 1)
+            if last < len(at) or width >= len(held):
+                break
+            width *= 2
+        reach = max(far[min(last, len(at) - 1)], graph.value.spread[at[0]])
+        return at[far <= QUERY_RATIO * reach + 1e-12]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = []
-            for vector in _matrix(batch.column("v"), batch.num_rows) if batch.num_rows else []:
-                at, far = graph.value.search(vector, QUERY_LISTS)
-                lists.append(at[far <= QUERY_RATIO * far[0] + 1e-12])
+            lists = [lists_of(vector) for vector in _matrix(batch.column("v"), batch.num_rows)] if batch.num_rows else []
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "v": batch.column("v"), "lists": pa.array(lists, pa.list_(pa.int32()))})
 
     return run
@@ -173,11 +237,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     graph = spark.sparkContext.broadcast(fit_graph(_matrix(sample["v"].combine_chunks(), sample.num_rows)))
 
     kind = vectors.schema["v"].dataType.simpleString()
-    postings = stored(vectors.mapInArrow(_assign(graph), f"list int, id long, v {kind}"), "postings")
+    postings = stored(vectors.mapInArrow(_assign(graph), f"list int, own boolean, id long, v {kind}"), "postings")
+    held = np.zeros(len(graph.value.centroids), np.int64)
+    for row in postings.where("own").groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():  # one row per centroid
+        held[row["list"]] = row["count"]
     pieces = postings.groupBy("list").agg(F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces"))
     dealt = postings.join(F.broadcast(pieces), "list").withColumn("piece", F.pmod(F.xxhash64("id"), "pieces").cast("int"))  # one row per centroid
     asked = (
-        queries.mapInArrow(_select_lists(graph), f"id long, v {kind}, lists array<int>")
+        queries.mapInArrow(_select_lists(graph, held, nearest), f"id long, v {kind}, lists array<int>")
         .select("id", "v", F.explode("lists").alias("list"))
         .join(F.broadcast(pieces), "list")
         .select("id", "v", "list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
