@@ -40,9 +40,14 @@ BASE_RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
 )
+# A private key ends with its END line, before any other BEGIN or END.  Where that is missing, it ends with its lines of
+# base64, which can be indented, quoted or joined by escaped line ends, and of which only the last is short.
+_TO_END = r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_GAP = r"""(?:\\[rn]|[\s\\"'>,#*|-])*+"""
+_KEY_LINES = rf"(?:{_GAP}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:{_GAP}[A-Za-z0-9+/=]++(?=[\\\"',]|\s*(?:\n|\Z)))?)?"
 RULES = (
     *BASE_RULES,
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END}|{_KEY_LINES})", 0, 1),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 1),
 )
 
