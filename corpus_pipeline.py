@@ -24,9 +24,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate component: the one with the smallest id, once."""
-    copies = jaccard_join.link_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate component: the first with the smallest id; rows without an id come last.
+
+    Every row counts as a document of its own, also where rows share an id or have none.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    linked = jaccard_join.link_components(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = linked.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,16 @@ def documents(spark, rows):
     return spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], SCHEMA)
 
 
+# Invented texts.
+FIRST, SECOND, THIRD = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+
+
+def test_one_row_of_each_near_duplicate_component_stays(spark):
+    rows = [(1, FIRST), (1, FIRST), (2, SECOND), (3, SECOND + " more"), (3, THIRD), (None, FIRST), (None, "without an id"), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, "without an id"), (1, FIRST), (2, SECOND), (3, THIRD), (5, "")]
+
+
 # The keys are random bytes, made up for the test.
 BODY = base64.b64encode(np.random.default_rng(6).bytes(400)).decode()
 LINES = [BODY[k : k + 64] for k in range(0, len(BODY), 64)]
