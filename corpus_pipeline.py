@@ -18,9 +18,7 @@ from dimhistory.session import scratch_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, learnt from the labelled ones among them."""
-    verdicts = quality_rules.judge(docs, quality_rules.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return quality_rules.keep(docs, quality_rules.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -129,6 +129,30 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
     return Model(weights, slope, intercept + slope * bias)
 
 
+def _verdicts(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]:
+    """Measures and verdict of each row, in order."""
+    weights, slope, intercept = model
+    for first, block in blocks(batch.column("text")):
+        hashes, n_words = block.word_hashes(), block.n_words()
+        repeated = repeated_words(block, hashes)
+        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+        grams, valid = _trigrams(block)
+        odds = block.per_text(np.where(valid, weights[grams], 0.0)) / np.maximum(1, block.per_text(valid))
+        odds += np.bincount(block.word_doc, weights=weights[_words(block.word_hashes(lower=True))], minlength=block.n) / np.maximum(1, n_words)
+        quality = _sigmoid(slope * odds + intercept)
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id").slice(first, block.n).cast(pa.int64()),
+            "n_words": pa.array(n_words, pa.int64()),
+            "word_chars": pa.array(word_characters(block), pa.int64()),
+            "n_symbols": pa.array(block.per_text(SYMBOLS[block.data]), pa.int64()),
+            "n_dup_lines": pa.array(duplicate_lines(block), pa.int64()),
+            "n_repeat_words": pa.array(repeated, pa.int64()),
+            "base_failed": pa.array(failed),
+            "quality": pa.array(quality, pa.float64()),
+            "kept": pa.array(~failed & (quality >= MIN_PROBABILITY)),
+        })
+
+
 def judge(documents: DataFrame, model: Model) -> DataFrame:
     """Measures and verdict of every row of ``documents`` (doc_id, text), repeated rows included.
 
@@ -137,27 +161,20 @@ def judge(documents: DataFrame, model: Model) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, slope, intercept = sent.value
         for batch in batches:
-            for first, block in blocks(batch.column("text")):
-                hashes, n_words = block.word_hashes(), block.n_words()
-                repeated = repeated_words(block, hashes)
-                failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-                grams, valid = _trigrams(block)
-                odds = block.per_text(np.where(valid, weights[grams], 0.0)) / np.maximum(1, block.per_text(valid))
-                odds += np.bincount(block.word_doc, weights=weights[_words(block.word_hashes(lower=True))], minlength=block.n) / np.maximum(1, n_words)
-                quality = _sigmoid(slope * odds + intercept)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").slice(first, block.n).cast(pa.int64()),
-                    "n_words": pa.array(n_words, pa.int64()),
-                    "word_chars": pa.array(word_characters(block), pa.int64()),
-                    "n_symbols": pa.array(block.per_text(SYMBOLS[block.data]), pa.int64()),
-                    "n_dup_lines": pa.array(duplicate_lines(block), pa.int64()),
-                    "n_repeat_words": pa.array(repeated, pa.int64()),
-                    "base_failed": pa.array(failed),
-                    "quality": pa.array(quality, pa.float64()),
-                    "kept": pa.array(~failed & (quality >= MIN_PROBABILITY)),
-                })
+            yield from _verdicts(batch, sent.value)
 
     result = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, quality double, kept boolean"
     return documents.select("doc_id", "text").mapInArrow(score, result)
+
+
+def keep(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps, with all their columns, each by its own text."""
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.concat_arrays([v.column("kept") for v in _verdicts(batch, sent.value)]))
+
+    return documents.mapInArrow(passed, documents.schema)

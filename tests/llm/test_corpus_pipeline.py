@@ -3,7 +3,6 @@
 import base64
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 
@@ -18,6 +17,14 @@ def documents(spark, rows):
 FIRST, SECOND, THIRD = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
 
 
+def test_each_row_is_kept_by_its_own_text(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(None, FIRST), (None, "too short"), (1, SECOND), (1, "too short"), (2, None), (3, THIRD), (3, THIRD)]
+    kept = corpus_pipeline.keep_good_documents(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept if r["doc_id"]) == [(i, t, "en", "web", len(t)) for i, t in ((1, SECOND), (3, THIRD), (3, THIRD))]
+    assert [r["text"] for r in kept if r["doc_id"] is None] == [FIRST]
+
+
 def test_one_row_of_each_near_duplicate_component_stays(spark):
     rows = [(1, FIRST), (1, FIRST), (2, SECOND), (3, SECOND + " more"), (3, THIRD), (None, FIRST), (None, "without an id"), (5, None)]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
