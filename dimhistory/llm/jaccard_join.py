@@ -231,8 +231,25 @@ def link_components(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document with several texts.  A row whose doc_id is
     NULL links with nothing and has a NULL component.  Other columns are ignored.
     """
-    spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
+    if documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _link_distinct(documents)
+    # every row is joined on its own; then rows of one doc_id tie their components together
+    keyed = stored(documents.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), "keyed-texts")
+    linked = stored(_link_distinct(keyed.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row"), "linked-rows")
+    rows = stored(linked.join(keyed.where("row is not null").select("row", "doc_id"), "row", "left").drop("row"), "linked-documents")
+    first = rows.groupBy("component_id").agg(F.min("doc_id").alias("b"))
+    joined = components(rows.join(first, "component_id").select(F.col("doc_id").alias("a"), "b"))
+    return (
+        rows.select("doc_id", "n_shingles")
+        .join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    )
+
+
+def _link_distinct(documents: DataFrame) -> DataFrame:
+    """:func:`link_components` of rows (doc_id, text) that share no doc_id but NULL."""
+    spark = documents.sparkSession
     levels = spark.sparkContext.broadcast(commonness(documents))
     profiles = stored(documents.mapInArrow(_profiles(levels), "doc_id long, n_shingles long, copy_of long, parities binary, leading array<long>"), "profiles")
 
