@@ -64,9 +64,11 @@ def attach_versions(rows: DataFrame, history: DataFrame, day_column: str) -> Dat
     'unknown'.  There is one row out per row in, whatever the number of versions.
 
     The join is on the unit, with the day within the period.  A unit that many rows name is split at
-    run time by adaptive execution, because nothing after the join relies on its partitioning.
+    run time by adaptive execution, which can do so only where both sides were shuffled for the join.
     """
-    periods = timelines(history).select(F.col(model.KEY).alias("_unit"), "period_from", "period_to", "version")
+    # a computed key is not known to be partitioned already, so the periods are shuffled for the join too
+    unit = F.concat(F.col(model.KEY), F.lit(""))
+    periods = timelines(history).select(unit.alias("_unit"), "period_from", "period_to", "version")
     when = F.coalesce(F.col(day_column), F.lit(FIRST_DAY).cast("date"))
     found = rows.join(
         periods, (F.col(model.KEY) == F.col("_unit")) & (F.col("period_from") <= when) & (when <= F.col("period_to")), "left"

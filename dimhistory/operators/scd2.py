@@ -145,19 +145,15 @@ def history_row_problem(run_date) -> Column:
     )
 
 
-def guard_history(history: DataFrame, run_date) -> DataFrame:
-    """The history, failing the job at the first version a merge must refuse.
-
-    The check sits in the projection of the key rather than in a filter:
-    Catalyst combines adjacent filters and propagates constants between their
-    conjuncts, which would let the open-version filter rewrite the check for
-    closed rows.  Filters placed later are pushed below a projection, so the
-    check only ever sees rows that really flow through it.
+def guarded(versions: DataFrame, run_date) -> DataFrame:
+    """The versions, failing the job at the first one a merge must refuse.
+
+    The check is a filter, so it runs for every version whichever columns of the result are read, a
+    bare count included.  It belongs behind the filter that picks open or closed versions: Catalyst
+    joins neighbouring filters in their order and may simplify the check by what the first one says.
     """
     problem = history_row_problem(run_date)
-    return history.withColumn(
-        model.KEY, F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.col(model.KEY))
-    )
+    return versions.filter(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
 
 
 def _old_row(valid_to: Column) -> Column:
@@ -213,10 +209,10 @@ def merge(snapshot: DataFrame, history: DataFrame, run_date, guard: bool = True)
     inverted interval, or a recorded day after the run date, so a refused
     merge can never be written.
     """
+    current, closed = open_versions(history), closed_versions(history)
     if guard:
-        history = guard_history(history, run_date)
-    classified = classify_unique(snapshot, open_versions(history))
-    return merge_classified(classified, closed_versions(history), run_date, guard)
+        current, closed = guarded(current, run_date), guarded(closed, run_date)
+    return merge_classified(classify_unique(snapshot, current), closed, run_date, guard)
 
 
 def initial_load(snapshot: DataFrame, run_date, guard: bool = True) -> DataFrame:
@@ -278,8 +274,8 @@ def unchanged(classified: DataFrame) -> DataFrame:
 
 
 def expired(classified: DataFrame, run_date) -> DataFrame:
-    """Old versions of changed keys, closed the day before the run date."""
-    return classified.filter(F.col("change_type") == UPDATE).select(
+    """Old versions of changed keys, closed the day before the run date; one that began on it is replaced."""
+    return classified.filter((F.col("change_type") == UPDATE) & (_old(model.VALID_FROM) != day(run_date))).select(
         *_old_side(F.date_sub(day(run_date), 1))
     )
 

@@ -129,7 +129,7 @@ class RefreshStream:
                                 history_refusals(format_history(self.initial_history), a.extract_date),
                                 "stored history",
                             )
-                        current_open = scd2.guard_history(self._open_after(merges), a.extract_date)
+                        current_open = scd2.guarded(self._open_after(merges), a.extract_date)
                         classified = scd2.classify_unique(snapshot, current_open)
                         emitted = scd2.merge_classified(classified, current_open.limit(0), a.extract_date)
                         path = f"{self.state_dir}/merges/batch={batch_id:010d}-{i:04d}-{attempt}"
