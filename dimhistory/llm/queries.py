@@ -1,7 +1,7 @@
 """Training-data reports over a folder of tables, as functions of (spark, folder).
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding).  Vocabulary files lie in the folder that TOKENIZER_DIR names.
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).  Vocabulary files lie in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.llm import (
+    filter_audit,
     forced_boundaries,
     jaccard_join,
     posting_lists,
@@ -19,10 +20,12 @@ from dimhistory.llm import (
     quality_rules,
     secret_ledger,
     source_mix,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
 )
+from dimhistory.llm.main_text import main_text
 from dimhistory.llm.storage import stored
 from dimhistory.session import scratch_path
 
@@ -108,3 +111,21 @@ def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     keyed = stored(source_mix.with_keys(_table(spark, folder, "documents").select("doc_id", "text", "source")).drop("text"), "mix-keys")
     mixed = source_mix.copies(keyed, source_mix.mix_plan(keyed))
     return mixed.select("doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * F.col("copies")).alias("taken"))
+
+
+def token_alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model line up in every document."""
+    columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")).select(*columns)
+
+
+def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, in every order of applying them."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.col("lang").alias("part"), "text")
+    return filter_audit.audit(documents, _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
