@@ -82,25 +82,25 @@ def measures(texts: list[bytes]) -> dict[str, list[int] | np.ndarray]:
     }
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").fill_null("").cast(pa.binary())
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-        first = 0
-        while first < batch.num_rows:
-            before = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
-            block = texts.slice(first, last - first).to_pylist()
-            columns = {"doc_id": batch.column("doc_id").slice(first, last - first), "part": batch.column("part").slice(first, last - first)}
-            columns["text_digest"] = pa.array([hashlib.sha256(t).digest() for t in block], pa.binary())
-            yield pa.RecordBatch.from_pydict(columns | {name: pa.array(values, pa.int64()) for name, values in measures(block).items()})
-            first = last
-
-
 def text_measures(documents: DataFrame) -> DataFrame:
     """doc_id, part, a digest of the text and its counts, for every row of ``documents`` (doc_id, part, text)."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").fill_null("").cast(pa.binary())
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+            first = 0
+            while first < batch.num_rows:
+                before = sizes[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
+                block = texts.slice(first, last - first).to_pylist()
+                columns = {"doc_id": batch.column("doc_id").slice(first, last - first), "part": batch.column("part").slice(first, last - first)}
+                columns["text_digest"] = pa.array([hashlib.sha256(t).digest() for t in block], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns | {name: pa.array(values, pa.int64()) for name, values in measures(block).items()})
+                first = last
+
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "part", "text").mapInArrow(
-        _measured,
+        measured,
         "doc_id long, part string, text_digest binary, n_words long, n_distinct long, n_capitals long, n_symbols long, n_characters long",
     )
 
