@@ -53,15 +53,7 @@ def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    path = _tokenizer("byte_bpe_50k.json")
-    encoded = _table(spark, folder, "documents").select("doc_id", forced_boundaries.encode(F.col("text"), path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", forced_boundaries.decode(F.col("ids"), path).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return forced_boundaries.round_trip(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:

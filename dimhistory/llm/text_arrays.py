@@ -8,6 +8,7 @@ finished with a bit mixer; they depend on the bytes alone and so agree between t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -42,6 +43,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows, as (first, last + 1), whose sizes add up to ``most`` or less; a larger row is a run of its own."""
+    ends, first = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
+        yield first, last
+        first = last
+
+
 def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1_000_000, breaks: np.ndarray = IS_SPACE):
     """Runs of rows whose texts hold about ``max_bytes`` bytes, as (first row, TextBlock).
 

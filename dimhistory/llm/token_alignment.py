@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.llm.byte_pairs import WORD, vocabulary
 from dimhistory.llm.storage import stored
+from dimhistory.llm.text_arrays import slices
 
 #: Bytes of text aligned together, and links looked up together; a longer text is taken alone.
 BLOCK_BYTES, BLOCK_LINKS = 1 << 20, 1 << 20
@@ -59,15 +60,6 @@ def _ends(sizes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Runs of rows whose sizes add up to ``most`` or less; a larger row is a run of its own."""
-    ends, first = _ends(sizes), 0
-    while first < len(sizes):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
-        yield first, last
-        first = last
-
-
 class Aligner:
     def __init__(self, byte_path: str, piece_path: str):
         tokens = vocabulary(byte_path)
@@ -192,7 +184,7 @@ def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> DataF
         own, counts = _aligner(byte_path, piece_path), []
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("text").fill_null("")
-            for first, last in _slices(batch.column("size").to_numpy(), BLOCK_BYTES):
+            for first, last in slices(batch.column("size").to_numpy(), BLOCK_BYTES):
                 aligned, *found = own.block(doc_ids.slice(first, last - first), texts.slice(first, last - first).to_pylist())
                 yield aligned
                 counts.append(tuple(found))
@@ -216,7 +208,7 @@ def align_tokens(documents: DataFrame, byte_path: str, piece_path: str) -> DataF
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _aligner(byte_path, piece_path)
         for batch in batches:
-            for first, last in _slices(batch.column("n_links").to_numpy(), BLOCK_LINKS):
+            for first, last in slices(batch.column("n_links").to_numpy(), BLOCK_LINKS):
                 rows = batch.slice(first, last - first)
                 a, b = (np.frombuffer(b"".join(rows.column(f"{side}_ids").to_pylist()), own.types[k]) for k, side in enumerate("ab"))
                 pairs, which = np.unique(own.pairs(a, b), return_inverse=True)

@@ -30,6 +30,8 @@ SEPARATORS = re.compile("[ \t\n\r]+")
 #: Letters, then ASCII marks other than the apostrophe: the tokenizer splits these two by itself.
 LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!#$%&*+,./:;?@|~)\]}\-]*)")
 
+LETTERS = re.compile(r"[^\W\d_]+")
+
 
 class TokenFile(NamedTuple):
     """One partition's files: path without ending, width of an id in bytes, ids before it."""
@@ -80,7 +82,9 @@ class WordEncoder:
         new = [w for w in words if w not in self.known]
         split = {}
         for word in new:
-            if m := LETTERS_MARKS.fullmatch(word):
+            m = LETTERS_MARKS.fullmatch(word)
+            # a letter that is taken apart can leave a mark that joins the punctuation behind it
+            if m and (m[1].isascii() or not m[2] or LETTERS.fullmatch(self.tokenizer.normalizer.normalize_str(m[1]))):
                 split[word] = (m[1].lower() if m[1].isascii() else m[1], m[2])
         self._learn_plain(list({letters for letters, _ in split.values()} - self.plain.keys()))
         for word in new:
