@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on small tables."""
 
 import base64
+import os
+from collections import Counter
 
 import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -61,3 +64,13 @@ def test_text_about_private_keys_stays(spark):
     text = f"A file with the line {BEGIN} holds a key.\nThe next lines are encoded."
     clean = corpus_pipeline.redact_secrets(spark, documents(spark, [(1, text)]), "").first()["text"]
     assert clean == text.replace(BEGIN, "[private_key]")
+
+
+def test_encoding_keeps_every_row_and_gives_the_librarys_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [None, "", "Some words, don't split \t them", "<|endoftext|>x", "y" * 5000, "é \U0001F600", "same", "same"]
+    docs = spark.createDataFrame([(i if i else None, t, "s", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, ids int")
+    want = Counter(tuple(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) for t in texts)
+    encoded = corpus_pipeline.encode_documents(spark, docs, "").collect()
+    assert Counter(tuple(r.ids) for r in encoded) == want and all(r.n_tokens == len(r.ids) for r in encoded)
+    assert corpus_pipeline.encode_documents(spark, docs.limit(0), "").collect() == []
