@@ -52,10 +52,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every row; NULL and empty texts have none."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "source", forced_boundaries.encode(F.col("text"), path).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = forced_boundaries.with_ids(docs.select("doc_id", "source", "text"), path)
+    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
