@@ -127,6 +127,49 @@ def snapshots_as_history(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def index_changes(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
+    """What to add to and remove from a table of all (unit, ancestor, distance) pairs on each extract date.
+
+    extract_date, OSM_ID, ancestor_id, distance, action.  A unit whose chain stays the same is one period over
+    all its dates and gives no row after its first, so later dates cost only the units that moved.
+    """
+    days = dates.select("extract_date").distinct()
+    order = Window.orderBy("extract_date")  # one row per delivered day
+    following = days.select(F.col("extract_date").alias("day"), F.lead("extract_date").over(order).alias("next_day"))
+    periods = merged_periods(_placed(snapshots_as_history(snapshots, dates)), "path")
+    begun = periods.select("unit", F.col("start").alias("extract_date"), "path", F.lit(1).alias("change"))
+    # a period ends the day before the next extract date, or on the last one, after which nothing is removed
+    ended = periods.join(following, F.date_add("end", 1) == F.col("next_day")).select(
+        "unit", F.col("next_day").alias("extract_date"), "path", F.lit(-1).alias("change")
+    )
+    entries = begun.unionByName(ended).select("extract_date", "unit", F.posexplode("path").alias("place", "ancestor_id"), "change")
+    # an entry that a changed path keeps at its distance cancels out
+    net = entries.groupBy("extract_date", "unit", "ancestor_id", "place").agg(F.sum("change").alias("change")).filter("change <> 0")
+    return net.select(
+        "extract_date", F.col("unit").alias(model.KEY), "ancestor_id", (F.col("place") + 1).alias("distance"),
+        F.when(F.col("change") > 0, "add").otherwise("remove").alias("action"),
+    )
+
+
+def lost_ancestors(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Ancestors that a delivered line names but the unit's chain does not reach.
+
+    ``lines`` have extract_date, OSM_ID, PAR_OSM_ID and ``named``, an array of (ancestor_level, ancestor_id).
+    Result: extract_date, OSM_ID, ancestor_level, ancestor_id and whether the ancestor is a unit of that date.
+    """
+    units = lines.filter(F.col(model.KEY).isNotNull())
+    named = units.select("extract_date", model.KEY, F.inline("named")).filter(
+        F.col("ancestor_id").isNotNull() & (F.col("ancestor_id") != F.col(model.KEY))
+    ).distinct()
+    paths = path_periods(snapshots_as_history(units, dates)).withColumnRenamed(model.KEY, "unit")
+    on_day = (F.col(model.KEY) == F.col("unit")) & (F.col("path_from") <= F.col("extract_date")) & (F.col("extract_date") <= F.col("path_to"))
+    missed = named.join(paths, on_day).filter(~F.array_contains("path", F.col("ancestor_id")))
+    known = units.select(F.col("extract_date").alias("day"), F.col(model.KEY).alias("known")).distinct()
+    return missed.join(known, (F.col("extract_date") == F.col("day")) & (F.col("ancestor_id") == F.col("known")), "left").select(
+        "extract_date", model.KEY, "ancestor_level", "ancestor_id", F.col("known").isNotNull().alias("in_snapshot")
+    )
+
+
 def path_changes(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
     """Units found in two consecutive snapshots under different chains of ancestors.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -102,3 +102,25 @@ def approx_top_values(rows: DataFrame, group: str, value: str, k: int = 10, trac
     return top.select(group, F.inline("_top")).select(
         group, F.col("item").alias(value), F.col("count").cast("bigint").alias("count_estimate")
     )
+
+
+def skew_profile(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines, units and versions per country, each with its share of all.
+
+    ``lines`` have OSM_ID, country and ``counts`` (whether the line is a unit of the day looked at).  A version
+    belongs to the country of its unit, else to that of its parent, else to none.  Counts are combined before
+    they are shuffled, so the hottest country is no larger a group than any other.
+    """
+    count = lambda *marks: [F.lit(mark).alias(name) for mark, name in zip(marks, ("lines", "units", "versions"))]
+    units = lines.filter("counts")
+    home = units.filter(F.col(model.KEY).isNotNull()).groupBy(model.KEY).agg(F.max("country").alias("home"))
+    own, above = (home.select(F.col(model.KEY).alias(f"{side}_id"), F.col("home").alias(side)) for side in ("own", "above"))
+    # versions are counted per unit and parent before they look for a country
+    versions = history.groupBy(model.KEY, model.PARENT).agg(F.count(F.lit(1)).alias("versions"))
+    placed = versions.join(own, F.col(model.KEY) == F.col("own_id"), "left").join(above, F.col(model.PARENT) == F.col("above_id"), "left")
+    found = placed.select(F.coalesce("own", "above").alias("country"), F.lit(0).alias("lines"), F.lit(0).alias("units"), "versions")
+    counted = lines.select("country", *count(1, 0, 0)).unionByName(units.select("country", *count(0, 1, 0))).unionByName(found)
+    per_country = counted.groupBy("country").agg(*[F.sum(c).cast("long").alias(c) for c in ("lines", "units", "versions")])
+    everything = Window.partitionBy()  # one row per country
+    share = lambda c: (F.col(c) / F.nullif(F.sum(c).over(everything), F.lit(0))).alias(f"{c[:-1]}_share")
+    return per_country.select("country", "lines", share("lines"), "units", share("units"), "versions", share("versions"))

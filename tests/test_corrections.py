@@ -8,6 +8,7 @@ from dimhistory.operators import scd2
 from dimhistory.operators.validation import ValidationError
 from dimhistory.plans import corrections as c
 from dimhistory.plans import publish
+from dimhistory.plans.ancestor_index import index_on, refresh_ancestor_index
 from dimhistory.plans.jobs import replay
 from dimhistory.session import scratch_path
 from dimhistory.sources.deliveries import FILE_COLUMNS, LINE_COLUMNS, Deliveries
@@ -111,3 +112,24 @@ def test_a_refused_merge_cannot_even_be_counted(spark):
 def test_a_version_replaced_on_its_first_day_does_not_expire(spark):
     pairs = scd2.classify(frame(spark, [("a", None, "B", 2)], SNAPSHOT_DDL), frame(spark, [("a", None, "A", 2, D3, OPEN)]))
     assert scd2.expired(pairs, D3).collect() == []
+
+
+def test_ancestor_index_goes_on_after_a_stop_and_keeps_what_is_stored(spark):
+    def units(number, day, hour, parents):
+        """A delivery whose units of level 4 name a unit of level 2, given as {unit: parent}."""
+        made = deliveries(spark, (number, day, hour, {"a": "A", "b": "B"}))
+        columns = [None] * (len(LINE_COLUMNS) - 3)
+        lines = [(number * 10 + 4, unit, "x", parent, *columns[1:]) for unit, parent in parents.items()]
+        return Deliveries(made.files, made.lines.union(frame(spark, lines, made.lines.schema)))
+
+    first, second = units(1, D1, 0, {"c": "a", "d": "a", "e": "b"}), units(2, D2, 24, {"c": "a", "d": "b", "f": "b"})
+    both = Deliveries(first.files.union(second.files), first.lines.union(second.lines))
+    folder = scratch_path(spark, "test-index")
+    assert {tuple(r) for r in index_on(refresh_ancestor_index(spark, first, folder), D1).collect()} == {("c", "a", 1), ("d", "a", 1), ("e", "b", 1)}
+    files = set(refresh_ancestor_index(spark, first, folder).inputFiles())
+    changes = refresh_ancestor_index(spark, both, folder)
+    assert files < set(changes.inputFiles())
+    assert {tuple(r)[1:] for r in changes.where("extract_date > '2024-03-01'").collect()} == {
+        ("d", "a", 1, "remove"), ("d", "b", 1, "add"), ("e", "b", 1, "remove"), ("f", "b", 1, "add"),
+    }
+    assert {tuple(r) for r in index_on(changes, D2).collect()} == {("c", "a", 1), ("d", "b", 1), ("f", "b", 1)}

@@ -136,7 +136,13 @@ def test_a_unit_named_by_most_rows_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("query,sql", [(ar.ancestry_history, ar.ANCESTRY_HISTORY_SQL), (ar.ancestry_changes, ar.ANCESTRY_CHANGES_SQL)], ids=lambda q: getattr(q, "__name__", ""))
+@pytest.mark.parametrize("query,sql", [
+    (ar.ancestry_history, ar.ANCESTRY_HISTORY_SQL),
+    (ar.ancestry_changes, ar.ANCESTRY_CHANGES_SQL),
+    (ar.lost_ancestors, ar.LOST_ANCESTORS_SQL),
+    (ar.ancestor_index_refresh, ar.ANCESTOR_INDEX_REFRESH_SQL),
+    (ar.country_skew_profile, ar.COUNTRY_SKEW_PROFILE_SQL),
+], ids=lambda q: getattr(q, "__name__", ""))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reports_match_sql(spark, data_root, folder, query, sql):
     assert_same(query(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", sql)
