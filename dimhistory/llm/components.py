@@ -26,6 +26,15 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("u > v").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just that one, which itself has none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return nodes.where("below > 1 or below = 1 and above = 1").agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node with a link; ``links`` has long columns ``a`` and ``b``.
 
@@ -38,14 +47,10 @@ def components(links: DataFrame) -> DataFrame:
         .where("a is not null and b is not null and a <> b")
         .distinct(),
         "links",
+        release=False,
     )
-    state = None
-    while True:
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if found == state:
-            break
-        state = found
-        edges = stored(_towards_smallest(_towards_smallest(edges, True), False), "links")
+    while not _settled(edges):
+        edges = stored(_towards_smallest(_towards_smallest(edges, True), False), "links", release=False)
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))

@@ -77,14 +77,20 @@ def _add_counts(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def commonness(documents: DataFrame) -> np.ndarray:
-    """How far above the average each slot of the shingle sketch is, in powers of two (0: not)."""
+    """How far each slot of the shingle sketch is above what chance explains, in powers of two (0: not).
+
+    Slots fill evenly with rare shingles, give or take the square root of their mean.  Four times that tells a
+    common shingle from a full slot, so what counts as common grows only with the root of the corpus.
+    """
     sketch = documents.select("text").mapInArrow(_count_shingles, "part int, counts binary")
     rows = sketch.groupBy("part").applyInArrow(_add_counts, "part int, counts binary").collect()  # SKETCH_PARTS rows
     counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS), dtype=np.float64)
     for row in rows:
         counts[row["part"]] = np.frombuffer(row["counts"], np.uint64)
     counts = counts.ravel()
-    level = np.log2(np.maximum(counts / max(counts.mean(), 1.0) / 2, 1.0))
+    mean = max(counts.mean(), 1.0)
+    excess = (counts - mean) / (4 * np.sqrt(mean))
+    level = np.where(excess > 1, 1 + np.log2(np.maximum(excess, 1.0)), 0.0)
     return np.minimum(level, MAX_LEVEL).astype(np.uint8)
 
 
@@ -278,13 +284,13 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
 
     pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
     measured = _measured(pairs, texts, members)
-    links, n_links = _links(measured), 0
+    links, n_links, crowded = _links(measured), 0, regions
     while True:
         joined = components(links)
         cells = measured.groupBy(F.col("b").alias("doc")).agg(F.min(F.struct((1 - F.col("shared") / F.col("united")).alias("distance"), F.col("a").alias("pivot"))).alias("cell"))
         state = joined.withColumnRenamed("node", "doc").join(cells, "doc", "full_outer")
         open_regions = stored(
-            regions.select("region", "doc", "n", "pos")
+            crowded.select("region", "doc", "n", "pos")
             .join(state, "doc", "left")
             .select(
                 "region", "doc", "n", "pos",
@@ -302,7 +308,7 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
         found = links.count()
         if left <= 4 * rows or found <= 1.05 * n_links:
             break
-        n_links = found
+        n_links, crowded = found, open_regions  # a region of one component stays one
         # the next pivot of a region is the first member outside its lowest component
         following = F.min(F.when(F.col("component") != F.col("lowest"), entry)).over(region)
         pairs = (

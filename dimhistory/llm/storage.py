@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from dimhistory.session import FileSystem, scratch_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, release: bool = True) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     The copy cuts the lineage and survives the loss of an executor.  A run uses a new folder.
     The shuffle files behind the copy are then needed no more; Spark deletes them once the driver
-    has collected the plan that made them, which would otherwise happen late.
+    has collected the plan that made them, which would otherwise happen late.  ``release`` makes it
+    happen now; loops over small tables leave it to the next large one.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    if release:
+        df.sparkSession.sparkContext._jvm.System.gc()
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     out.stored_at = path
     return out
