@@ -149,11 +149,13 @@ def guarded(versions: DataFrame, run_date) -> DataFrame:
     """The versions, failing the job at the first one a merge must refuse.
 
     The check is a filter, so it runs for every version whichever columns of the result are read, a
-    bare count included.  It belongs behind the filter that picks open or closed versions: Catalyst
-    joins neighbouring filters in their order and may simplify the check by what the first one says.
+    bare count included.  Catalyst puts the values that later filters ask for into neighbouring filters
+    (``VALID_TO`` becomes the open end below a filter on open versions), which would refuse sound versions.
+    It leaves filters alone that are not deterministic, hence the row id, which is never negative.
     """
     problem = history_row_problem(run_date)
-    return versions.filter(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
+    sound = F.monotonically_increasing_id() >= 0
+    return versions.filter(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(sound))
 
 
 def _old_row(valid_to: Column) -> Column:

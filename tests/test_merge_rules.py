@@ -163,6 +163,16 @@ def test_refusals(spark, snapshot, history, message):
         merged.collect()
 
 
+def test_filters_on_a_merge_refuse_no_sound_version(spark):
+    """A value asked for later says nothing about the other versions, which the merge still checks."""
+    history = spark.createDataFrame(
+        [("1", None, "Old", 4, d("2023-01-01"), d("2023-06-30")), ("1", None, "New", 4, d("2023-07-01"), OPEN)], HISTORY_DDL
+    )
+    merged = scd2.merge(spark.createDataFrame([("1", None, "New", 4)], SNAPSHOT_DDL), history, D)
+    assert [r.NAME for r in merged.filter(merged.VALID_TO == OPEN).collect()] == ["New"]
+    assert merged.filter(merged.VALID_FROM == d("2024-05-01")).count() == 0
+
+
 def test_quirks_kept(spark):
     history = [
         ("lvl", "1", "x", 6, d("2024-01-01"), OPEN),     # only LEVEL changes: old row kept
