@@ -9,6 +9,9 @@ from dimhistory.session import scratch_path
 from dimhistory.streaming.delivery_quality import delivery_quality, read_table_stream, start_delivery_quality
 from dimhistory.streaming.refresh_stream import RefreshStream, start_refresh_stream
 
+#: Bytes of files that one micro-batch of the quality counts takes.
+QUALITY_BATCH_BYTES = 1 << 30
+
 DELIVERY_QUALITY_STREAM_SQL = """
 WITH per_key AS (
   SELECT delivery_id, nullif(osm_id, '') AS k, count(*) AS n FROM boundary_extract GROUP BY 1, 2)
@@ -26,9 +29,8 @@ def delivery_quality_stream(spark: SparkSession, folder: str, state_dir: str | N
     checkpoint and counts no line twice.
     """
     state_dir = state_dir or scratch_path(spark, "delivery-quality")
-    query = start_delivery_quality(
-        read_table_stream(spark, folder, "boundary_extract"), f"{state_dir}/counters", f"{state_dir}/checkpoint"
-    )
+    lines = read_table_stream(spark, folder, "boundary_extract", max_bytes_per_trigger=QUALITY_BATCH_BYTES)
+    query = start_delivery_quality(lines, f"{state_dir}/counters", f"{state_dir}/checkpoint")
     query.awaitTermination()
     return delivery_quality(spark, f"{state_dir}/counters")
 

@@ -40,6 +40,15 @@ def test_restart_counts_no_line_twice(spark, sf001):
     assert spark_rows(delivery_quality(spark, f"{state}/out")) == duckdb_rows(sf001, st.DELIVERY_QUALITY_STREAM_SQL)
 
 
+def test_small_files_share_a_batch_and_keep_no_state(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/boundary_extract.parquet")
+    lines.repartition(6).write.parquet(f"{tmp_path}/boundary_extract.parquet")
+    counted = st.delivery_quality_stream(spark, str(tmp_path), f"{tmp_path}/state")
+    assert spark_rows(counted) == duckdb_rows(sf001, st.DELIVERY_QUALITY_STREAM_SQL)
+    assert len([p for p in (tmp_path / "state/checkpoint/commits").iterdir() if p.name.isdigit()]) == 1
+    assert not (tmp_path / "state/checkpoint/state").exists()
+
+
 def _snapshot(folder, day, rank_sql):
     sql = mr.HIERARCHY_SNAPSHOT_SQL.replace("2024-03-01", day).replace(
         "ORDER BY delivered_at DESC, delivery_id DESC", rank_sql
