@@ -31,6 +31,15 @@ def test_matches_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
+def test_unit_timeline_counts_repeats_once_without_copying_versions(spark):
+    a, b = dt.date(2023, 1, 1), dt.date(2023, 6, 30)
+    rows = [("1", "p", "x", 4, a, b), ("1", "p", "x", 4, a, b), ("1", None, "y", 4, b, None), (None, "q", None, 4, a, b)]
+    history = spark.createDataFrame(rows, "OSM_ID string, PAR_OSM_ID string, NAME string, LEVEL int, VALID_FROM date, VALID_TO date")
+    found = timeline.key_timeline(history)
+    assert {tuple(r) for r in found.collect()} == {("1", 3, a, b, False, 2, 1), (None, 1, a, b, False, 0, 1)}
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merge_invariants_hold(spark, sf001):
     assert hr.merge_invariant_check(spark, sf001).count() == 0
     assert_same(hr.merge_invariant_check(spark, sf001), sf001, hr.MERGE_INVARIANT_CHECK_SQL)
