@@ -14,8 +14,11 @@ the join uses after a first division of the corpus:
 3. *Recursion.*  Regions that still hold several components are joined again around new pivots,
    for as long as that links many more documents.
 4. *Rest.*  Members of different components left in a region are compared unless the triangle
-   inequality (their distances to a common pivot differ by over a quarter) or the number of
-   shingles that can still agree rules them out.
+   inequality (their distances to a common pivot differ by over a quarter), the number of
+   shingles that can still agree or the parities of their sets rule them out.
+
+Most regions hold a few documents that share a shingle by chance.  All their pairs are compared at once,
+so only larger regions need pivots.  A pivot has met every member of its region and then leaves it.
 
 Only links between documents of one component, already known to be connected, are skipped.
 """
@@ -38,6 +41,7 @@ SKETCH_BITS = 21
 SKETCH_PARTS = 32
 MAX_LEVEL = 15
 CELL_DOCUMENTS = 256
+SMALL_REGION = 8
 
 # A pair can only link where it may still share 3/7 of the summed sizes: J >= 3/4 means that
 # the shared shingles are at least 3/7 of both sets' sizes added.
@@ -196,14 +200,39 @@ def _links(measured: DataFrame) -> DataFrame:
     return measured.where("100 * shared >= 75 * united").select("a", "b")
 
 
+class _Parities:
+    """The parities of a region's members, which may have different numbers of bins, side by side."""
+
+    def __init__(self, parities: np.ndarray):
+        self.bits = [np.frombuffer(p, np.uint64) for p in parities]
+        self.words = np.fromiter(map(len, self.bits), np.int64, len(self.bits))
+        self.folded: dict[int, np.ndarray] = {}
+
+    def _table(self, words: int) -> np.ndarray:
+        """One row a member, its finer bins added up to coarser ones; members with fewer bins have none set."""
+        if words not in self.folded:
+            self.folded[words] = np.zeros((len(self.bits), words), np.uint64)
+            for k in np.flatnonzero(self.words >= words):
+                self.folded[words][k] = np.bitwise_xor.reduce(self.bits[k].reshape(-1, words), axis=0)
+        return self.folded[words]
+
+    def differing(self, i: int, others: np.ndarray) -> np.ndarray:
+        """In how many bins member ``i`` and each of the ``others`` differ."""
+        words, out = np.minimum(self.words[others], self.words[i]), np.zeros(len(others), np.int64)
+        for w in np.unique(words):
+            table, same = self._table(int(w)), words == w
+            out[same] = np.bitwise_count(table[others[same]] ^ table[i]).sum(axis=1)
+        return out
+
+
 def _rest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different components in each region that no bound rules out; rows come sorted by region."""
-    names = ("region", "doc", "n", "pos", "component", "pivot", "distance")
+    names = ("region", "doc", "n", "pos", "component", "pivot", "distance", "n_shingles", "parities")
 
     def pairs(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(rows["component"], kind="stable")
         rows = {k: v[order] for k, v in rows.items()}
-        n, reach = rows["n"], 7 * (rows["n"] - rows["pos"])
+        n, reach, parities = rows["n"], 7 * (rows["n"] - rows["pos"]), _Parities(rows["parities"])
         # members of the components before a row's own are the ones it is compared with
         before = np.searchsorted(rows["component"], rows["component"], side="left")
         for i in np.flatnonzero(before):
@@ -211,7 +240,9 @@ def _rest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 3 * (n[other] + n[i])
             near = (reach[other] >= total) & (reach[i] >= total)
             near &= (rows["pivot"][other] != rows["pivot"][i]) | (np.abs(rows["distance"][other] - rows["distance"][i]) <= 0.2500001)
-            found = rows["doc"][other][near]
+            near = np.flatnonzero(near)
+            near = near[7 * parities.differing(i, near) <= rows["n_shingles"][near] + rows["n_shingles"][i]]
+            found = rows["doc"][near]
             if len(found):
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(found, rows["doc"][i]), "b": np.maximum(found, rows["doc"][i])})
 
@@ -229,6 +260,20 @@ def _rest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(held)
 
 
+def _first_pairs(regions: DataFrame) -> DataFrame:
+    """Pairs that may link: all those of small regions, and each other member of a larger one with its pivot."""
+    small = regions.where(F.col("size") <= SMALL_REGION).groupBy("region").agg(F.collect_list(F.struct("doc", "n", "pos")).alias("m"))
+    partners = f"filter(m, y -> x.doc < y.doc and {_MAY_LINK.format(a='x', b='y')})"
+    within = small.select(F.expr(f"inline(flatten(transform(m, x -> transform({partners}, y -> struct(x.doc as a, y.doc as b)))))"))
+    large = _unsettled(regions).withColumn("member", F.struct("n", "pos")).where(_MAY_LINK.format(a="member", b="first"))
+    return within.unionByName(large.select(F.col("first.doc").alias("a"), F.col("doc").alias("b"))).distinct()
+
+
+def _unsettled(regions: DataFrame) -> DataFrame:
+    """Members of larger regions that may link with others than their pivot, which meets them all."""
+    return regions.where(F.col("size") > SMALL_REGION).where("doc <> first.doc")
+
+
 def link_components(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id long, text string).
 
@@ -266,25 +311,21 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
         .withColumn("first", F.min(entry).over(region))
         .withColumn("last", F.max("doc").over(region))
         .withColumn("smallest", F.min("n").over(region))
-        .withColumn("region", F.xxhash64(F.bit_xor(F.xxhash64("doc")).over(region), F.count("*").over(region)))
+        .withColumn("size", F.count("*").over(region))
+        .withColumn("region", F.xxhash64(F.bit_xor(F.xxhash64("doc")).over(region), "size"))
         .where("first.doc <> last and 7 * (n - pos) >= 3 * (n + smallest)")
         # shingles of the same documents make one region, in which each counts with its best position
         .groupBy("region", "doc", F.col("first.doc").alias("first_doc"))
-        .agg(F.min("n").alias("n"), F.min("pos").alias("pos"), F.min("first.n").alias("first_n"), F.min("first.pos").alias("first_pos"))
-        .select("region", "doc", "n", "pos", F.struct(F.col("first_doc").alias("doc"), F.col("first_n").alias("n"), F.col("first_pos").alias("pos")).alias("first")),
+        .agg(F.min("n").alias("n"), F.min("pos").alias("pos"), F.min("size").alias("size"), F.min("first.n").alias("first_n"), F.min("first.pos").alias("first_pos"))
+        .select("region", "doc", "n", "pos", "size", F.struct(F.col("first_doc").alias("doc"), F.col("first_n").alias("n"), F.col("first_pos").alias("pos")).alias("first")),
         "regions",
     )
     members = stored(profiles.drop("leading"), "members")
     discard(profiles)
-    member = F.struct("n", "pos")
-    may_link = lambda pivot: F.expr(_MAY_LINK.format(a="member", b=pivot))
-    with_member = lambda df: df.withColumn("member", member)
-
     texts = dealt(documents.where("doc_id is not null"), "doc_id", "texts")
 
-    pairs = with_member(regions).where("doc <> first.doc").where(may_link("first")).select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()
-    measured = _measured(pairs, texts, members)
-    links, n_links, crowded = _links(measured), 0, regions
+    measured = _measured(_first_pairs(regions), texts, members)
+    links, n_links, crowded = _links(measured), 0, _unsettled(regions)
     while True:
         joined = components(links)
         cells = measured.groupBy(F.col("b").alias("doc")).agg(F.min(F.struct((1 - F.col("shared") / F.col("united")).alias("distance"), F.col("a").alias("pivot"))).alias("cell"))
@@ -300,7 +341,9 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
             )
             .withColumn("lowest", F.min("component").over(region))
             .withColumn("highest", F.max("component").over(region))
-            .where("lowest <> highest"),
+            .where("lowest <> highest")
+            # the next pivot of a region is the first member outside its lowest component
+            .withColumn("next", F.min(F.when(F.col("component") != F.col("lowest"), entry)).over(region)),
             "open-regions",
         )
         sizes = open_regions.groupBy("region", "component").count().groupBy("region").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("own"))
@@ -308,12 +351,9 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
         found = links.count()
         if left <= 4 * rows or found <= 1.05 * n_links:
             break
-        n_links, crowded = found, open_regions  # a region of one component stays one
-        # the next pivot of a region is the first member outside its lowest component
-        following = F.min(F.when(F.col("component") != F.col("lowest"), entry)).over(region)
+        n_links, crowded = found, open_regions.where("doc <> next.doc")  # a region of one component stays one
         pairs = (
-            with_member(open_regions.withColumn("next", following))
-            .where("doc <> next.doc").where(may_link("next"))
+            crowded.withColumn("member", F.struct("n", "pos")).where(_MAY_LINK.format(a="member", b="next"))
             .select(F.col("next.doc").alias("a"), F.col("doc").alias("b")).distinct()
             .join(measured, ["a", "b"], "left_anti")
         )
@@ -321,7 +361,9 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
         links = _links(measured)
 
     rest = (
-        open_regions.drop("lowest", "highest").repartition("region").sortWithinPartitions("region")
+        open_regions.drop("lowest", "highest", "next")
+        .join(members.select(F.col("doc_id").alias("doc"), "n_shingles", "parities"), "doc")
+        .repartition("region").sortWithinPartitions("region")
         .mapInArrow(_rest_pairs, "a long, b long").distinct()
         .join(measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
