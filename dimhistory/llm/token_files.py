@@ -25,14 +25,20 @@ CACHED_WORDS = 600_000
 NO_DOC_ID = np.iinfo(np.int64).min
 JOINED_WORDS = 200
 
-#: White space that the tokenizer treats as a word boundary; texts are cut there before encoding.
-SEPARATORS = re.compile("[ \t\n\r]+")
 #: Letters, then ASCII marks other than the apostrophe: the tokenizer splits these two by itself.
 LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!#$%&*+,./:;?@|~)\]}\-]*)")
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def cut(text: str) -> list[str]:
+    """The text cut at each space, tab and line break, which the tokenizer treats as word boundaries.
+
+    Boundaries side by side leave empty words between them, which have no ids.
+    """
+    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+
 class TokenFile(NamedTuple):
     """One partition's files: path without ending, width of an id in bytes, ids before it."""
 
@@ -98,7 +104,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes."""
-        words = [SEPARATORS.split(t) for t in texts]
+        words = [cut(t) for t in texts]
         self.learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
