@@ -288,3 +288,23 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     out = str(tmp_path / "history")
     write_history_csv(df, out, files=3)
     assert rows(read_history_csv(spark, out)) == Counter(history)
+
+
+def test_equal_histories_are_verified_without_comparing_rows(spark, monkeypatch):
+    import dimhistory.plans.publish as publish
+
+    def frame(*values):
+        return spark.createDataFrame([(*v, 2, d("2024-01-01"), OPEN) for v in values], HISTORY_DDL)
+
+    written = frame(("a", None, "x"), ("a", None, "x"), ("b", "a", None))
+    for other in (
+        frame(("a", None, "x"), ("b", "a", None)),
+        frame(("a", None, "x"), ("b", "a", None), ("b", "a", None)),
+        frame(("a", "x", None), ("a", None, "x"), ("b", "a", None)),  # a value in the next column
+    ):
+        with pytest.raises(publish.ValidationError, match="differs"):
+            publish.require_same(written, other, "the copy")
+
+    monkeypatch.setattr(publish, "verify_write", lambda *_: pytest.fail("rows were compared"))
+    publish.require_same(written, frame(("b", "a", None), ("a", None, "x"), ("a", None, "x")), "the copy")
+    publish.require_same(written.limit(0), written.limit(0), "an empty copy")
