@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from dimhistory.model import HISTORY_TEXT_DDL
 from dimhistory.operators import scd2
 from dimhistory.operators.validation import ValidationError
 from dimhistory.plans import corrections as c
@@ -12,6 +13,7 @@ from dimhistory.plans.ancestor_index import index_on, refresh_ancestor_index
 from dimhistory.plans.jobs import replay
 from dimhistory.session import scratch_path
 from dimhistory.sources.deliveries import FILE_COLUMNS, LINE_COLUMNS, Deliveries
+from dimhistory.sources.history import parse_history
 from dimhistory.sources.history_io import read_history_csv
 from tests.compare import spark_rows
 from tests.test_periods import HISTORY_DDL, OPEN
@@ -133,3 +135,13 @@ def test_ancestor_index_goes_on_after_a_stop_and_keeps_what_is_stored(spark):
         ("d", "a", 1, "remove"), ("d", "b", 1, "add"), ("e", "b", 1, "remove"), ("f", "b", 1, "add"),
     }
     assert {tuple(r) for r in index_on(changes, D2).collect()} == {("c", "a", 1), ("d", "b", 1), ("f", "b", 1)}
+
+
+def test_replay_parses_the_stored_text_once(spark):
+    text = spark.createDataFrame([("a", None, "A", "2", "01-02-2024", "31-12-9999"), ("b", "a", "B", "4", "2024-01-05", "2024-01-09")], HISTORY_TEXT_DDL)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    none = Deliveries(spark.createDataFrame([], "delivery_id long, extract_date date, file_level int, file_name string, delivered_at timestamp, header string"), spark.createDataFrame([], ", ".join(f"{c} string" for c in LINE_COLUMNS)))
+    parsed = parse_history(text.repartition(2))
+    replayed, _ = replay(spark, none, parsed)
+    assert "gettimestamp" in plan(parsed) and "gettimestamp" not in plan(replayed)
+    assert spark_rows(replayed) == spark_rows(parsed)
