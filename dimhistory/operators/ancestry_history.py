@@ -24,6 +24,21 @@ from dimhistory.operators.periods import timelines
 from dimhistory.session import checkpoint
 
 
+#: Rows that one task sorts, on average at most.
+TASK_ROWS = 250_000
+
+
+def _spread(periods: DataFrame, rows: int, key: str) -> DataFrame:
+    """``periods`` dealt by ``key`` into more partitions than the session's setting once ``rows`` need them.
+
+    Adaptive execution joins small partitions but cuts none that a window reads, so with a fixed number
+    of them the memory of a task would grow with the dictionary.
+    """
+    needed = -(-rows // TASK_ROWS)
+    usual = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return periods.repartition(needed, key) if needed > usual else periods
+
+
 def merged_periods(periods: DataFrame, *values: str) -> DataFrame:
     """``periods`` (unit, start, end, values) with neighbours of equal values joined into one.
 
@@ -78,7 +93,8 @@ def _chains_of_parents(links: DataFrame) -> DataFrame:
 
 def _placed(history: DataFrame) -> DataFrame:
     """unit, start, end, parent, path: every day of a valid version with its chain, in periods not yet merged."""
-    units = timelines(history).select(
+    rows = history.count()
+    units = timelines(_spread(history, rows, model.KEY)).select(
         F.col(model.KEY).alias("unit"), F.col("period_from").alias("start"), F.col("period_to").alias("end"),
         F.col(f"version.{model.PARENT}").alias("parent"), F.col("version").isNotNull().alias("present"),
     )
@@ -88,15 +104,16 @@ def _placed(history: DataFrame) -> DataFrame:
         F.col("unit").alias("a_unit"), F.col("start").alias("a_start"), F.col("end").alias("a_end"), F.col("path").alias("a_path")
     )
     overlap = (F.col("parent") == F.col("a_unit")) & (F.col("start") <= F.col("a_end")) & (F.col("a_start") <= F.col("end"))
-    found = links.filter("present").join(above, overlap, "left")
+    found = _spread(links.filter("present"), rows, "parent").join(above, overlap, "left")
     chain = _before_repeat(F.concat(F.array("parent"), "a_path"), lambda a: a == F.col("unit"))
-    return found.select(
+    placed = found.select(
         "unit",
         F.greatest("start", "a_start").alias("start"),
         F.least("end", "a_end").alias("end"),
         "parent",
         F.coalesce(chain, F.array().cast("array<string>")).alias("path"),
     )
+    return _spread(placed, rows, "unit")
 
 
 def path_periods(history: DataFrame) -> DataFrame:

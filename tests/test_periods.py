@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from dimhistory.operators import ancestry_history
 from dimhistory.operators.ancestry_history import path_periods, totals_by_unit
 from dimhistory.operators.periods import attach_versions
 from dimhistory.plans import ancestry_reports as ar
@@ -146,3 +147,13 @@ def test_a_unit_named_by_most_rows_is_split(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reports_match_sql(spark, data_root, folder, query, sql):
     assert_same(query(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", sql)
+
+
+def test_a_large_history_gets_more_tasks(spark, monkeypatch):
+    rows = [(f"{i}", f"{i // 3}" if i else None, None, 2, dt.date(2024, 1, 1), dt.date(9999, 12, 31)) for i in range(90)]
+    history = spark.createDataFrame(rows, "OSM_ID string, PAR_OSM_ID string, NAME string, LEVEL int, VALID_FROM date, VALID_TO date")
+    few = path_periods(history).collect()
+    monkeypatch.setattr(ancestry_history, "TASK_ROWS", 5)
+    many = path_periods(history)
+    assert many.rdd.getNumPartitions() == 18
+    assert sorted(many.collect()) == sorted(few) and len(few) == 90
