@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.llm.storage import stored
+from dimhistory.llm.storage import discard, stored
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -40,7 +40,8 @@ def components(links: DataFrame) -> DataFrame:
 
     The component is its smallest node.  Each round joins the links with one row per node, so a
     node with very many links is split by adaptive execution; the rounds grow with the logarithm
-    of the longest chain.  NULL ends and links of a node with itself are ignored.
+    of the longest chain.  NULL ends and links of a node with itself are ignored.  A round deletes
+    the links of the one before it; the result names its own, for :func:`discard`.
     """
     edges = stored(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -50,8 +51,11 @@ def components(links: DataFrame) -> DataFrame:
         release=False,
     )
     while not _settled(edges):
-        edges = stored(_towards_smallest(_towards_smallest(edges, True), False), "links", release=False)
+        previous, edges = edges, stored(_towards_smallest(_towards_smallest(edges, True), False), "links", release=False)
+        discard(previous)
     roots = edges.select(F.col("v").alias("node")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+    out = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
     )
+    out.stored_at = edges.stored_at
+    return out

@@ -193,7 +193,10 @@ def _measured(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
     key = ["cell", "low", "high"]
     text_key = [f"text_{k}" for k in key]
     needed = dealt.select(*[F.col(k).alias(t) for k, t in zip(key, text_key)], F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(texts, "doc_id")
-    return stored(dealt.groupBy(*key).cogroup(needed.groupBy(*text_key)).applyInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
+    distances = stored(dealt.groupBy(*key).cogroup(needed.groupBy(*text_key)).applyInArrow(_similarities, "a long, b long, shared long, united long"), "distances")
+    for table in (pairs, groups, placed, dealt):
+        discard(table)
+    return distances
 
 
 def _links(measured: DataFrame) -> DataFrame:
@@ -325,7 +328,7 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
     texts = dealt(documents.where("doc_id is not null"), "doc_id", "texts")
 
     measured = _measured(_first_pairs(regions), texts, members)
-    links, n_links, crowded = _links(measured), 0, _unsettled(regions)
+    links, n_links, crowded, behind = _links(measured), 0, _unsettled(regions), regions
     while True:
         joined = components(links)
         cells = measured.groupBy(F.col("b").alias("doc")).agg(F.min(F.struct((1 - F.col("shared") / F.col("united")).alias("distance"), F.col("a").alias("pivot"))).alias("cell"))
@@ -346,6 +349,9 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
             .withColumn("next", F.min(F.when(F.col("component") != F.col("lowest"), entry)).over(region)),
             "open-regions",
         )
+        discard(behind)
+        discard(joined)
+        behind = open_regions
         sizes = open_regions.groupBy("region", "component").count().groupBy("region").agg(F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("own"))
         left, rows = sizes.agg(F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("own")) / 2), F.lit(0)), F.coalesce(F.sum("m"), F.lit(0))).first()
         found = links.count()
@@ -370,6 +376,8 @@ def _link_distinct(documents: DataFrame) -> DataFrame:
     links = links.unionByName(_links(_measured(rest, texts, members)))
     copies = members.where("copy_of <> doc_id").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     joined = components(links.unionByName(copies))
+    discard(open_regions)
+    discard(texts)
     return (
         members.select("doc_id", "n_shingles")
         .join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
